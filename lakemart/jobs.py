@@ -382,3 +382,40 @@ def approx_category_heavy_hitters(spark: SparkSession, data_dir: str, support: f
     joined = s.items.select("product_id").join(s.products.select("product_id", "product_category_name"),
                                                "product_id")
     return sketches.heavy_hitters(joined, "product_category_name", support, "approx_items")
+
+
+# -- storage round trips -------------------------------------------------------------------
+
+def table_replace(spark: SparkSession, data_dir: str, name: str = "replaced_table") -> DataFrame:
+    """Store cleaned sellers under ``name``, then replace it with cleaned customers.
+
+    The second write changes the schema; readers see one table or the other
+    whole, and the first version is removed once the second is committed.
+    """
+    silver = _silver(spark, data_dir)
+    store = _store(spark, "replace")
+    store.replace("dw_silver", name, silver.sellers)
+    return store.replace("dw_silver", name, silver.customers)
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
+                   properties: dict[str, str] | None = None, table: str = "silver_customers",
+                   ranges: int = 8) -> DataFrame:
+    """Write cleaned customers to a database over JDBC and read them back in ranges.
+
+    Without a ``url`` an embedded in-memory Derby database private to this
+    process is used (no server is started).
+    """
+    import uuid
+
+    from lakemart.sources import jdbc
+
+    if url is None:
+        url = f"jdbc:derby:memory:lakemart_{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    properties = dict(properties or {})
+    customers = _silver(spark, data_dir).customers
+    staged = _store(spark, "jdbc").replace("dw_silver", "shoppers", customers)
+    jdbc.write_table(staged, url, table, properties)
+    bounds = jdbc.sample_bounds(staged, "customer_id", ranges)
+    return jdbc.read_table_in_ranges(spark, url, table, properties, "customer_id", bounds)
