@@ -72,46 +72,59 @@ def money(expr: str) -> str:
     return f"CAST({expr} AS DECIMAL(18,2))"
 
 
-SILVER = {
+RAW_OF_SILVER = {
+    "silver_customers": "shoppers",
+    "silver_orders": "shop_orders",
+    "silver_order_items": "order_lines",
+    "silver_payments": "order_payments",
+    "silver_reviews": "order_reviews",
+    "silver_products": "catalog_products",
+    "silver_sellers": "merchants",
+    "silver_geolocation": "zip_geo",
+    "silver_category_translation": "category_names",
+}
+
+
+def silver_sql(src: dict[str, str] | None = None) -> dict[str, str]:
+    """The nine silver tables as SQL over raw tables (or over CTEs standing in for them)."""
+    src = {t: (src or {}).get(t, t) for t in RAW_OF_SILVER.values()}
+    out = {}
+    for name, sql in _SILVER_TEMPLATES.items():
+        for raw, source in src.items():
+            sql = sql.replace(f"__{raw}__", source)
+        out[name] = sql
+    return out
+
+
+_SILVER_TEMPLATES = {
     "silver_customers": f"""SELECT DISTINCT customer_id, customer_unique_id,
         lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0') AS customer_zip_code_prefix,
-        {norm('customer_city')} AS customer_city, customer_state FROM shoppers""",
+        {norm('customer_city')} AS customer_city, customer_state FROM __shoppers__""",
     "silver_orders": f"""SELECT DISTINCT order_id, customer_id, {norm('order_status')} AS order_status,
         {ts('order_purchase_timestamp')} AS order_purchase_timestamp,
         {ts('order_approved_at')} AS order_approved_at,
         {ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
         {ts('order_delivered_customer_date')} AS order_delivered_customer_date,
         {ts('order_estimated_delivery_date')} AS order_estimated_delivery_date,
-        CAST(order_delivered_customer_date IS NOT NULL AS BIGINT) AS delivered FROM shop_orders""",
+        CAST(order_delivered_customer_date IS NOT NULL AS BIGINT) AS delivered FROM __shop_orders__""",
     "silver_order_items": f"""SELECT DISTINCT order_id, order_item_id, product_id, seller_id,
-        {ts('shipping_limit_date')} AS shipping_limit_date, price, freight_value FROM order_lines""",
+        {ts('shipping_limit_date')} AS shipping_limit_date, price, freight_value FROM __order_lines__""",
     "silver_payments": f"""SELECT DISTINCT order_id, payment_sequential, {norm('payment_type')} AS payment_type,
-        payment_installments, payment_value FROM order_payments""",
+        payment_installments, payment_value FROM __order_payments__""",
     "silver_reviews": f"""SELECT DISTINCT review_id, order_id, review_score, review_comment_title,
         review_comment_message, {ts('review_creation_date')} AS review_creation_date,
-        {ts('review_answer_timestamp')} AS review_answer_timestamp FROM order_reviews""",
+        {ts('review_answer_timestamp')} AS review_answer_timestamp FROM __order_reviews__""",
     "silver_products": f"""SELECT DISTINCT product_id, {norm('product_category_name')} AS product_category_name,
         product_name_length, product_description_length, product_photos_qty, product_weight_g,
-        product_length_cm, product_height_cm, product_width_cm FROM catalog_products""",
+        product_length_cm, product_height_cm, product_width_cm FROM __catalog_products__""",
     "silver_sellers": f"""SELECT DISTINCT seller_id, seller_zip_code_prefix, {norm('seller_city')} AS seller_city,
-        seller_state FROM merchants""",
+        seller_state FROM __merchants__""",
     "silver_geolocation": f"""SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
-        {norm('geolocation_city')} AS geolocation_city, geolocation_state FROM zip_geo""",
+        {norm('geolocation_city')} AS geolocation_city, geolocation_state FROM __zip_geo__""",
     "silver_category_translation": f"""SELECT DISTINCT {norm('product_category_name')} AS product_category_name,
-        {norm('product_category_name_english')} AS product_category_name_english FROM category_names""",
-}
-
-RAW_OF_SILVER = {
-    "silver_customers": "shoppers",
-    "silver_orders": "shop_orders",
-    "silver_order_items": "order_lines",
-    "silver_payments": "order_payments",
-    "silver_reviews": "order_reviews",
-    "silver_products": "catalog_products",
-    "silver_sellers": "merchants",
-    "silver_geolocation": "zip_geo",
-    "silver_category_translation": "category_names",
+        {norm('product_category_name_english')} AS product_category_name_english FROM __category_names__""",
 }
+SILVER = silver_sql()
 
 
 def with_ctes(body: str, **extra: str) -> str:
@@ -383,3 +396,47 @@ SILVER_TABLES = {name: with_ctes(f"SELECT * FROM {name}") for name in SILVER}
 SILVER_LAYER_REFRESH = with_ctes("\nUNION ALL\n".join(
     f"SELECT '{raw}' AS table_name, (SELECT count(*) FROM {silver}) AS row_count"
     for silver, raw in RAW_OF_SILVER.items()))
+
+DAILY_ORDER_COUNTS = f"""SELECT CAST({ts('order_purchase_timestamp')} AS DATE) AS purchase_date,
+    count(DISTINCT order_id) AS orders FROM shop_orders
+WHERE {ts('order_purchase_timestamp')} IS NOT NULL GROUP BY 1"""
+
+BRONZE_SUMMARY = "\nUNION ALL\n".join(
+    f"SELECT '{raw}' AS table_name, (SELECT count(*) FROM {raw}) AS row_count, "
+    f"(SELECT count(*) FROM (DESCRIBE {raw})) AS column_count"
+    for raw in RAW_OF_SILVER.values())
+
+# The CSV round trip of the raw load turns empty text and the missing-value
+# spellings into NULL before the silver recipes run.
+_MISSING = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
+            "#N/A", "#N/A N/A", "#NA", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN")
+_MISSING_LIST = ", ".join(_lit(t) for t in _MISSING)
+_BRONZE = {raw: f"""SELECT * REPLACE ({{cols}}) FROM {raw}""" for raw in RAW_OF_SILVER.values()}
+_TEXT_COLUMNS = {
+    "shoppers": ["customer_id", "customer_unique_id", "customer_city", "customer_state"],
+    "shop_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                    "order_delivered_carrier_date", "order_delivered_customer_date",
+                    "order_estimated_delivery_date"],
+    "order_lines": ["order_id", "product_id", "seller_id", "shipping_limit_date"],
+    "order_payments": ["order_id", "payment_type"],
+    "order_reviews": ["review_id", "order_id", "review_comment_title", "review_comment_message",
+                      "review_creation_date", "review_answer_timestamp"],
+    "catalog_products": ["product_id", "product_category_name"],
+    "merchants": ["seller_id", "seller_city", "seller_state"],
+    "zip_geo": ["geolocation_city", "geolocation_state"],
+    "category_names": ["product_category_name", "product_category_name_english"],
+}
+_BRONZE_CTES = {
+    f"bronze_{raw}": _BRONZE[raw].format(cols=", ".join(
+        f"CASE WHEN {c} IN ({_MISSING_LIST}) THEN NULL ELSE {c} END AS {c}" for c in cols))
+    for raw, cols in _TEXT_COLUMNS.items()}
+_SILVER_ON_BRONZE = silver_sql({raw: f"bronze_{raw}" for raw in _TEXT_COLUMNS})
+_ON_BRONZE = dict(_BRONZE_CTES, **_SILVER_ON_BRONZE)
+_MART_ON_BRONZE = dict(_ON_BRONZE, **_MART_CTES)
+
+WAREHOUSE_REFRESH = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in _MART_ON_BRONZE.items()) + "\n" + (
+    "\nUNION ALL\n".join(
+        [f"SELECT 'bronze' AS layer, '{raw}' AS table_name, (SELECT count(*) FROM {raw}) AS row_count"
+         for raw in RAW_OF_SILVER.values()]
+        + [f"SELECT 'silver', '{raw}', (SELECT count(*) FROM {silver})" for silver, raw in RAW_OF_SILVER.items()]
+        + ["SELECT 'gold', 'dm_vendas_clientes', (SELECT count(*) FROM mart)"]))
