@@ -1,13 +1,18 @@
 """Distinct orders per purchase day from the order stream, late rows included.
 
-Event time is the parsed purchase timestamp. The watermark trails the latest
-purchase seen by ``allowed_lateness`` (60 days by default, more than the 45
-days rows can arrive late), so late rows still count, while the
-deduplication state of (order, day) keys is dropped once no row for them can
-arrive any more - state stays bounded however long the stream runs.
-
-The query appends each (purchase day, order) pair once to a Parquet sink;
-``daily_counts`` turns the sink into counts per day at any time.
+Event time is the parsed purchase timestamp. An event-time watermark is
+deliberately not used: a watermark trails the *latest* purchase seen, and
+exports re-send exact copies of recent orders at any point of the stream,
+so one early copy would move the watermark far ahead and every older row
+arriving after it would be dropped. Instead the query is stateless: each
+micro-batch appends its (purchase day, order) pairs to a Parquet sink, whose
+commit log makes every batch visible exactly once, also across restarts.
+Rows are therefore counted however late they arrive, and no state store
+grows with the stream.
+
+``daily_counts`` turns the sink into distinct orders per day at any time;
+it is a two-stage aggregate, so its cost grows with the sink, not with one
+day or one task.
 """
 
 from __future__ import annotations
@@ -20,22 +25,18 @@ from lakemart.functions import coerce_timestamp
 from lakemart.streaming.sources import RAW_ORDERS_SCHEMA, read_parquet_stream, start
 
 
-def order_days_stream(spark: SparkSession, source_dir: str, allowed_lateness: str = "60 days") -> DataFrame:
+def order_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(purchase_date, order_id) of every arriving order row with a parseable purchase time."""
     raw = read_parquet_stream(spark, source_dir, RAW_ORDERS_SCHEMA)
-    parsed = raw.select("order_id", coerce_timestamp("order_purchase_timestamp").alias("purchased_at"))
-    # The watermark needs a zoned timestamp; the day itself comes from the wall-clock value.
-    dated = parsed.where(F.col("purchased_at").isNotNull()).select(
-        "order_id", F.to_date("purchased_at").alias("purchase_date"),
-        F.col("purchased_at").cast("timestamp").alias("event_time"))
-    return (dated.withWatermark("event_time", allowed_lateness)
-            .dropDuplicatesWithinWatermark(["order_id", "purchase_date"])
-            .select("purchase_date", "order_id"))
+    purchased = coerce_timestamp("order_purchase_timestamp")
+    return raw.select(F.to_date(purchased).alias("purchase_date"), "order_id") \
+        .where(F.col("purchase_date").isNotNull())
 
 
 def start_daily_order_days(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                           allowed_lateness: str = "60 days", continuous: bool = False) -> StreamingQuery:
-    writer = order_days_stream(spark, source_dir, allowed_lateness).writeStream.format("parquet") \
-        .outputMode("append")
+                           continuous: bool = False) -> StreamingQuery:
+    """Append the (day, order) pairs of new order files to the Parquet table at ``sink_dir``."""
+    writer = order_days_stream(spark, source_dir).writeStream.format("parquet").outputMode("append")
     return start(writer, checkpoint_dir, continuous, path=sink_dir)
 
 
