@@ -10,7 +10,10 @@ always open the newest committed version. So:
   clean-up;
 * a replace may change the schema;
 * after a successful replace, the versions this store wrote earlier in the
-  same run are removed, so no stale copies pile up within a run.
+  same run are removed, so no stale copies pile up within a run;
+* an append writes only the new rows, as a version whose commit marker lists
+  the earlier versions it builds on, so adding a small batch to a large
+  table never rewrites the table.
 
 Folders are reached through Hadoop's ``FileSystem`` API, so the root can be
 any shared file system a cluster mounts (HDFS, object stores, NFS).
@@ -85,14 +88,51 @@ class TableStore:
         versions = self.versions(layer, name)
         return f"{self.table_dir(layer, name)}/{versions[-1]}" if versions else None
 
+    def current_parts(self, layer: str, name: str) -> list[str]:
+        """Folders holding the rows of the newest committed version.
+
+        A replaced version is one folder; an appended version also lists, in
+        its commit marker, the folders of the versions it was appended to.
+        """
+        path = self.current_path(layer, name)
+        if path is None:
+            return []
+        base = self.table_dir(layer, name)
+        listed = [line for line in self._read_text(f"{path}/{COMMIT_MARKER}").splitlines() if line]
+        return [f"{base}/{v}" for v in listed] if listed else [path]
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _commit(self, path: str, parts: list[str] | None = None) -> None:
+        fs, marker = self._path(f"{path}/{COMMIT_MARKER}")
+        out = fs.create(marker, False)
+        try:
+            if parts:
+                out.write(bytearray("\n".join(parts) + "\n", "utf-8"))
+        finally:
+            out.close()
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
+        parts = self.current_parts(layer, name)
+        if not parts:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*parts)
 
     def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the new version of ``layer.name`` and return it read back.
@@ -103,8 +143,7 @@ class TableStore:
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        fs, marker = self._path(f"{path}/{COMMIT_MARKER}")
-        fs.create(marker, False).close()
+        self._commit(path)
         earlier = self._written.setdefault((layer, name), [])
         for old in earlier:
             self._delete(old)
@@ -112,6 +151,31 @@ class TableStore:
         log.info("stored %s.%s as %s", layer, name, version)
         return self.spark.read.parquet(path)
 
+    def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to ``layer.name`` without rewriting its stored rows.
+
+        The new rows are written as their own version; its commit marker lists
+        every folder of the previous version plus itself, so readers switch
+        from the old rows to old plus new rows at once. Appending to a table
+        without a version stores ``df`` as its first version. The columns
+        must match the stored table's. Returns the whole table read back.
+        """
+        parts = self.current_parts(layer, name)
+        if not parts:
+            return self.replace(layer, name, df)
+        stored = self.spark.read.parquet(*parts).schema
+        if [(f.name, f.dataType) for f in stored.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
+            raise ValueError(f"cannot append to {layer}.{name}: columns {df.schema.simpleString()} "
+                             f"differ from the stored {stored.simpleString()}")
+        base = self.table_dir(layer, name)
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{base}/{version}"
+        df.write.mode("errorifexists").parquet(path)
+        self._commit(path, [p.rsplit("/", 1)[-1] for p in parts] + [version])
+        self._written.setdefault((layer, name), []).append(path)
+        log.info("appended to %s.%s as %s", layer, name, version)
+        return self.read(layer, name)
+
     def layer_source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)
 
