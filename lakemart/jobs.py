@@ -419,3 +419,33 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
     jdbc.write_table(staged, url, table, properties)
     bounds = jdbc.sample_bounds(staged, "customer_id", ranges)
     return jdbc.read_table_in_ranges(spark, url, table, properties, "customer_id", bounds)
+
+
+# -- models --------------------------------------------------------------------------------
+
+def late_delivery_model(spark: SparkSession, data_dir: str, test_suffixes: str = "ef") -> DataFrame:
+    """Chance of a late delivery for held-out delivered orders, learned from the others.
+
+    Test orders are those whose id ends in one of ``test_suffixes``.
+    """
+    from lakemart.models import late_delivery
+
+    s = _silver(spark, data_dir)
+    holdout = F.substring(F.col("order_id"), -1, 1).isin(list(test_suffixes))
+    return late_delivery.late_delivery_model(s.orders, s.customers, s.items, s.products, s.sellers,
+                                             s.payments, holdout)
+
+
+def rfm_segments(spark: SparkSession, data_dir: str, k: int = 4, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary segments of people (k-means on the profile)."""
+    from lakemart.models import segments
+
+    return segments.rfm_segments(customer_profile(spark, data_dir, as_of), k)
+
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted review scores from delivery outcome, prices and categories."""
+    from lakemart.models import review_score
+
+    s = _silver(spark, data_dir)
+    return review_score.review_score_model(s.reviews, s.orders, s.items, s.products)
