@@ -62,11 +62,11 @@ def seller_late_share(labelled: DataFrame, items: DataFrame) -> DataFrame:
     are shrunk towards the overall late rate by ``SELLER_PRIOR_WEIGHT``.
     """
     lines = items.select("order_id", "seller_id")
-    prior = labelled.agg(F.avg("late").alias("prior"))
+    # The overall late rate is one number, computed by a distributed aggregate.
+    prior = F.lit(float(labelled.agg(F.avg("late")).first()[0] or 0.0))
     per_seller = (lines.join(labelled, "order_id").groupBy("seller_id")
                   .agg(F.sum("late").alias("late_n"), F.count(F.lit(1)).alias("n"))
-                  .crossJoin(prior)
-                  .select("seller_id", ((F.col("late_n") + F.col("prior") * SELLER_PRIOR_WEIGHT)
+                  .select("seller_id", ((F.col("late_n") + prior * SELLER_PRIOR_WEIGHT)
                                         / (F.col("n") + SELLER_PRIOR_WEIGHT)).alias("share")))
     return (lines.join(per_seller, "seller_id", "left").groupBy("order_id")
             .agg(F.avg("share").alias("seller_late_share")))
