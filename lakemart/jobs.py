@@ -449,3 +449,21 @@ def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _silver(spark, data_dir)
     return review_score.review_score_model(s.reviews, s.orders, s.items, s.products)
+
+
+# -- sales reports -----------------------------------------------------------------------
+
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month: orders, paid orders, buying accounts, revenue, mean paid order value."""
+    from lakemart.plans import sales
+
+    s = _silver(spark, data_dir)
+    return sales.monthly_sales(s.orders, s.payments)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: lines, orders, revenue, freight, late deliveries and review scores."""
+    from lakemart.plans import sales
+
+    s = _silver(spark, data_dir)
+    return sales.seller_scorecard(s.items, s.orders, s.reviews, s.sellers)

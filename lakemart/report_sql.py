@@ -440,3 +440,42 @@ WAREHOUSE_REFRESH = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in _MART_ON_BR
          for raw in RAW_OF_SILVER.values()]
         + [f"SELECT 'silver', '{raw}', (SELECT count(*) FROM {silver})" for silver, raw in RAW_OF_SILVER.items()]
         + ["SELECT 'gold', 'dm_vendas_clientes', (SELECT count(*) FROM mart)"]))
+
+# -- sales reports -------------------------------------------------------------------------
+MONTHLY_SALES = with_ctes(f"""SELECT m.purchase_month, m.orders, m.paid_orders,
+    CAST(coalesce(b.buying_accounts, 0) AS BIGINT) AS buying_accounts,
+    CAST(m.revenue AS DOUBLE) AS revenue, CAST(m.revenue AS DOUBLE) / nullif(m.paid_orders, 0) AS avg_order_value
+FROM (SELECT purchase_month, count(*) AS orders, count(paid_amount_rows) AS paid_orders, sum(paid_amount) AS revenue
+      FROM (SELECT DISTINCT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, order_id
+            FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL) o
+      LEFT JOIN (SELECT order_id, sum({money('payment_value')}) AS paid_amount, count(*) AS paid_amount_rows
+                 FROM silver_payments GROUP BY order_id) p USING (order_id)
+      GROUP BY purchase_month) m
+LEFT JOIN (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+                  count(DISTINCT customer_id) AS buying_accounts
+           FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL
+             AND order_id IN (SELECT order_id FROM silver_payments)
+           GROUP BY 1) b USING (purchase_month)""")
+
+SELLER_SCORECARD = with_ctes(f"""SELECT i.seller_id, s.seller_state, i.order_lines, d.orders,
+    i.items_revenue, i.freight, d.delivered_orders, d.late_orders,
+    d.late_orders / nullif(d.delivered_orders, 0) AS late_share,
+    CAST(coalesce(r.reviews, 0) AS BIGINT) AS reviews, r.mean_review_score
+FROM (SELECT seller_id, count(*) AS order_lines, CAST(sum({money('price')}) AS DOUBLE) AS items_revenue,
+             CAST(sum({money('freight_value')}) AS DOUBLE) AS freight
+      FROM silver_order_items GROUP BY seller_id) i
+JOIN (SELECT so.seller_id, count(*) AS orders, count(c.delivery_class) AS delivered_orders,
+             count(CASE WHEN c.delivery_class = 'late' THEN 1 END) AS late_orders
+      FROM (SELECT DISTINCT seller_id, order_id FROM silver_order_items) so
+      LEFT JOIN (SELECT order_id, CASE WHEN max(CASE WHEN
+                   {days('order_estimated_delivery_date', 'order_delivered_customer_date')} > 0 THEN 1 ELSE 0 END) = 1
+                   THEN 'late' ELSE 'on_time' END AS delivery_class
+                 FROM silver_orders WHERE delivered = 1 AND order_delivered_customer_date IS NOT NULL
+                   AND order_estimated_delivery_date IS NOT NULL GROUP BY order_id) c USING (order_id)
+      GROUP BY so.seller_id) d USING (seller_id)
+LEFT JOIN (SELECT so.seller_id, count(*) AS reviews, avg(r.review_score) AS mean_review_score
+           FROM (SELECT DISTINCT seller_id, order_id FROM silver_order_items) so
+           JOIN (SELECT DISTINCT review_id, order_id, review_score FROM silver_reviews) r USING (order_id)
+           GROUP BY so.seller_id) r USING (seller_id)
+LEFT JOIN (SELECT seller_id, min(seller_state) AS seller_state FROM silver_sellers GROUP BY seller_id) s
+  USING (seller_id)""")

@@ -45,6 +45,8 @@ CASES = {
     "silver_layer_refresh": (jobs.silver_layer_refresh, sql.SILVER_LAYER_REFRESH),
     "table_replace": (jobs.table_replace, sql.SILVER_TABLES["silver_customers"]),
     "jdbc_roundtrip": (jobs.jdbc_roundtrip, sql.SILVER_TABLES["silver_customers"]),
+    "monthly_sales": (jobs.monthly_sales, sql.MONTHLY_SALES),
+    "seller_scorecard": (jobs.seller_scorecard, sql.SELLER_SCORECARD),
 }
 SILVER = {
     "silver_customers": jobs.silver_customers,
