@@ -1,12 +1,18 @@
 """Per-account paid orders and spend, kept current while orders and payments stream in.
 
 Raw orders and payments arrive as two streams, in any relative order. Each
-stream is cleaned as its silver recipe cleans it and deduplicated across
-batches by a streaming ``dropDuplicates`` (so a cleaned row repeated later
-counts once), and appended exactly once to its own Parquet table. After every
-micro-batch of either stream the totals are recomputed from both tables as
-``customer_totals`` defines them and published through the versioned table
-store, so readers always see one complete set of totals.
+micro-batch is cleaned as its silver recipe cleans it and only its rows not
+stored yet are appended to its silver table (the comparison reads just the
+stored rows of the batch's orders), so repeated rows count once, a replayed
+batch adds nothing, and no streaming state grows with the data.
+
+After each batch only the accounts the batch can change are recomputed: the
+accounts owning the batch's orders (for payments, the orders they pay). Their
+totals are computed as ``customer_totals`` defines them from their stored
+orders and payments, and merged into the published totals by account. A
+payment that arrives before its order changes no account until the order
+arrives; the order's batch then picks the payment up. Every table goes
+through the versioned store, so readers always see one complete set of totals.
 """
 
 from __future__ import annotations
@@ -18,48 +24,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.cleaning import clean_table
 from lakemart.plans.mart import customer_totals
+from lakemart.plans.upsert import upsert_by_key
 from lakemart.sources.store import TableStore
 from lakemart.streaming.orders import clean_order_rows
 from lakemart.streaming.sources import RAW_ORDERS_SCHEMA, RAW_PAYMENTS_SCHEMA, read_parquet_stream, start
 
 TOTALS_TABLE = "customer_totals"
+ORDERS_TABLE = "stream_orders"
+PAYMENTS_TABLE = "stream_payments"
+# Appended versions of a stream table are rewritten into one after this many.
+COMPACT_AFTER_PARTS = 32
+
 
+def store_new_rows(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
+    """Append the distinct batch rows the stored table lacks; returns the batch's order keys."""
+    keys = batch.select("order_id").distinct()
+    if store.exists("dw_silver", table):
+        stored = store.read("dw_silver", table).join(keys, "order_id", "left_semi")
+        store.append("dw_silver", table, batch.distinct().subtract(stored))
+        if len(store.current_parts("dw_silver", table)) > COMPACT_AFTER_PARTS:
+            store.replace("dw_silver", table, store.read("dw_silver", table))
+    else:
+        store.replace("dw_silver", table, batch.distinct())
+    return keys
 
-def publish_totals(store: TableStore, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    return store.replace("dw_gold", TOTALS_TABLE, customer_totals(orders, payments))
+
+def refresh_accounts(store: TableStore, order_keys: DataFrame) -> None:
+    """Recompute the totals of the accounts owning ``order_keys`` and merge them in."""
+    if not (store.exists("dw_silver", ORDERS_TABLE) and store.exists("dw_silver", PAYMENTS_TABLE)):
+        return
+    orders = store.read("dw_silver", ORDERS_TABLE)
+    payments = store.read("dw_silver", PAYMENTS_TABLE)
+    accounts = orders.join(order_keys, "order_id", "left_semi").select("customer_id").distinct()
+    account_orders = orders.join(accounts, "customer_id", "left_semi")
+    account_payments = payments.join(account_orders.select("order_id").distinct(), "order_id", "left_semi")
+    fresh = customer_totals(account_orders, account_payments)
+    if store.exists("dw_gold", TOTALS_TABLE):
+        fresh = upsert_by_key(store.read("dw_gold", TOTALS_TABLE), fresh, ["customer_id"])
+    store.replace("dw_gold", TOTALS_TABLE, fresh)
 
 
 def start_customer_totals(spark: SparkSession, orders_dir: str, payments_dir: str, store: TableStore,
                           checkpoint_dir: str, continuous: bool = False) -> list[StreamingQuery]:
-    """Start both streams; each finished micro-batch republishes the totals."""
-    silver_orders_dir = f"{store.root}/stream/silver_orders"
-    silver_payments_dir = f"{store.root}/stream/silver_payments"
-    # Both queries publish from the driver; one at a time, so the newest
-    # published totals always include every batch stored before them.
-    publish_lock = threading.Lock()
-
-    def sink(folder: str):
+    """Start both streams; each finished micro-batch updates the totals of its accounts."""
+    store.create_layers()
+    # Both queries update the same tables from the driver; one batch at a time.
+    lock = threading.Lock()
+
+    def sink(table: str):
         def write(batch: DataFrame, epoch_id: int) -> None:
-            # Each epoch writes its own folder (overwritten on replay), then the
-            # totals are recomputed from everything stored so far.
-            batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
-            with publish_lock:
-                orders = spark.read.schema(order_schema).parquet(silver_orders_dir)
-                payments = spark.read.schema(payment_schema).parquet(silver_payments_dir)
-                publish_totals(store, orders.drop("epoch"), payments.drop("epoch"))
+            with lock:
+                refresh_accounts(store, store_new_rows(store, table, batch))
         return write
 
-    orders = clean_order_rows(read_parquet_stream(spark, orders_dir, RAW_ORDERS_SCHEMA)).dropDuplicates()
+    orders = clean_order_rows(read_parquet_stream(spark, orders_dir, RAW_ORDERS_SCHEMA))
     payments = clean_table(read_parquet_stream(spark, payments_dir, RAW_PAYMENTS_SCHEMA),
-                           text_columns=["payment_type"]).dropDuplicates()
-    order_schema = orders.schema
-    payment_schema = payments.schema
-    for folder, empty in ((silver_orders_dir, orders), (silver_payments_dir, payments)):
-        spark.createDataFrame([], empty.schema).write.mode("ignore").parquet(f"{folder}/epoch=-1")
+                           text_columns=["payment_type"])
     return [
-        start(orders.writeStream.foreachBatch(sink(silver_orders_dir)), f"{checkpoint_dir}/orders", continuous),
-        start(payments.writeStream.foreachBatch(sink(silver_payments_dir)), f"{checkpoint_dir}/payments",
-              continuous),
+        start(orders.writeStream.foreachBatch(sink(ORDERS_TABLE)), f"{checkpoint_dir}/orders", continuous),
+        start(payments.writeStream.foreachBatch(sink(PAYMENTS_TABLE)), f"{checkpoint_dir}/payments", continuous),
     ]
 
 
