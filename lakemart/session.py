@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 # adaptive execution re-plans joins from measured shuffle sizes (so a small
 # side is broadcast only once its real size is known), splits skewed join
 # partitions and coalesces small ones; UTC keeps wall-clock arithmetic stable.
+# Streaming deduplication state lives in RocksDB on local disk (and in the
+# query's checkpoint folder), so it can grow past executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
