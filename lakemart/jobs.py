@@ -467,3 +467,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _silver(spark, data_dir)
     return sales.seller_scorecard(s.items, s.orders, s.reviews, s.sellers)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase month: people and repeat buyers within 30, 90 and 180 days."""
+    from lakemart.plans import sales
+
+    s = _silver(spark, data_dir)
+    return sales.cohort_retention(s.customers, s.orders)

@@ -77,3 +77,33 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame, se
         "late_orders", (F.col("late_orders") / F.nullif(F.col("delivered_orders"), F.lit(0))).alias("late_share"),
         F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews"), "mean_review_score",
     )
+
+
+def cohort_retention(customers: DataFrame, orders: DataFrame, horizons=(30, 90, 180)) -> DataFrame:
+    """Per month of a person's first purchase: people, and how many bought again within each horizon.
+
+    A person (``customer_unique_id``) owns the orders of all their accounts.
+    Days are calendar days of parsed purchase times; buying again means a
+    purchase on a later day, ``repeat_<h>d`` counts people whose next
+    purchase day is at most ``h`` days after the first, ``repeat_any`` those
+    with any later purchase day. The first and next days come from two
+    aggregates per person joined on the person key (adaptive execution
+    splits a very busy person's partition), never from gathering a person's
+    purchases into one list.
+    """
+    accounts = customers.select("customer_id", "customer_unique_id").distinct()
+    days = (orders.where(F.col("order_purchase_timestamp").isNotNull())
+            .select("customer_id", F.to_date("order_purchase_timestamp").alias("day"))
+            .join(accounts, "customer_id")
+            .select("customer_unique_id", "day").distinct())
+    first = days.groupBy("customer_unique_id").agg(F.min("day").alias("first_day"))
+    later = (days.join(first, "customer_unique_id").where(F.col("day") > F.col("first_day"))
+             .groupBy("customer_unique_id").agg(F.min("day").alias("next_day")))
+    people = first.join(later, "customer_unique_id", "left").select(
+        F.date_format("first_day", "yyyy-MM").alias("cohort_month"),
+        F.datediff("next_day", "first_day").alias("gap"))
+    return people.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("people"),
+        *[F.count(F.when(F.col("gap") <= h, 1)).alias(f"repeat_{h}d") for h in horizons],
+        F.count("gap").alias("repeat_any"),
+    )

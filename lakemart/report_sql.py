@@ -479,3 +479,17 @@ LEFT JOIN (SELECT so.seller_id, count(*) AS reviews, avg(r.review_score) AS mean
            GROUP BY so.seller_id) r USING (seller_id)
 LEFT JOIN (SELECT seller_id, min(seller_state) AS seller_state FROM silver_sellers GROUP BY seller_id) s
   USING (seller_id)""")
+
+COHORT_RETENTION = with_ctes("""SELECT strftime(f.first_day, '%Y-%m') AS cohort_month, count(*) AS people,
+    count(CASE WHEN n.next_day - f.first_day <= 30 THEN 1 END) AS repeat_30d,
+    count(CASE WHEN n.next_day - f.first_day <= 90 THEN 1 END) AS repeat_90d,
+    count(CASE WHEN n.next_day - f.first_day <= 180 THEN 1 END) AS repeat_180d,
+    count(n.next_day) AS repeat_any
+FROM (SELECT customer_unique_id, min(day) AS first_day FROM person_days GROUP BY 1) f
+LEFT JOIN (SELECT d.customer_unique_id, min(d.day) AS next_day FROM person_days d
+           JOIN (SELECT customer_unique_id, min(day) AS first_day FROM person_days GROUP BY 1) f2
+             ON d.customer_unique_id = f2.customer_unique_id AND d.day > f2.first_day
+           GROUP BY 1) n ON f.customer_unique_id = n.customer_unique_id
+GROUP BY 1""", person_days="""SELECT DISTINCT a.customer_unique_id, CAST(o.order_purchase_timestamp AS DATE) AS day
+FROM silver_orders o JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM silver_customers) a
+  ON o.customer_id = a.customer_id WHERE o.order_purchase_timestamp IS NOT NULL""")

@@ -47,6 +47,7 @@ CASES = {
     "jdbc_roundtrip": (jobs.jdbc_roundtrip, sql.SILVER_TABLES["silver_customers"]),
     "monthly_sales": (jobs.monthly_sales, sql.MONTHLY_SALES),
     "seller_scorecard": (jobs.seller_scorecard, sql.SELLER_SCORECARD),
+    "cohort_retention": (jobs.cohort_retention, sql.COHORT_RETENTION),
 }
 SILVER = {
     "silver_customers": jobs.silver_customers,
