@@ -207,10 +207,10 @@ def silver_table_refresh(spark: SparkSession, data_dir: str, table: str = "order
     return _stored_silver(spark, data_dir, table)
 
 
-def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all nine silver tables; ``(table_name, row_count)`` per table."""
+def silver_layer_refresh(spark: SparkSession, data_dir: str, parallel_tables: int = 4) -> DataFrame:
+    """Rebuild all nine silver tables, a few at a time; ``(table_name, row_count)`` per table."""
     store = _store(spark, "silver-layer")
-    names = refresh.silver_layer_refresh(store, RawTables(spark, data_dir))
+    names = refresh.silver_layer_refresh(store, RawTables(spark, data_dir), parallel_tables=parallel_tables)
     counts = refresh.stored_row_counts(store, [("dw_silver", n) for n in names])
     return counts.select("table_name", "row_count")
 

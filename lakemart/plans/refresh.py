@@ -52,16 +52,34 @@ def silver_table_refresh(store: TableStore, bronze, table_name: str) -> DataFram
     return store.replace("dw_silver", table_name, recipe(bronze.table(table_name)))
 
 
-def silver_layer_refresh(store: TableStore, bronze, tables: Iterable[str] = RECIPES) -> list[str]:
-    """Rebuild every silver table; the first failing recipe stops the run."""
-    done = []
-    for name in tables:
-        try:
-            silver_table_refresh(store, bronze, name)
-        except Exception as exc:
+def silver_layer_refresh(store: TableStore, bronze, tables: Iterable[str] = RECIPES,
+                         parallel_tables: int = 1) -> list[str]:
+    """Rebuild every silver table; a failing recipe fails the run.
+
+    The tables are independent, so with ``parallel_tables > 1`` that many
+    are rebuilt at once as concurrent Spark jobs of this application (useful
+    when tables are small next to the cluster). Each table is still replaced
+    whole; after a failure the tables that were replaced stay replaced, the
+    others keep their previous version, and the error names the first failed
+    table in the given order.
+    """
+    names = list(tables)
+    if parallel_tables <= 1:
+        for name in names:
+            try:
+                silver_table_refresh(store, bronze, name)
+            except Exception as exc:
+                raise RefreshError(f"silver recipe for {name!r} failed: {exc}") from exc
+        return names
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        futures = {name: pool.submit(silver_table_refresh, store, bronze, name) for name in names}
+    for name in names:
+        exc = futures[name].exception()
+        if exc is not None:
             raise RefreshError(f"silver recipe for {name!r} failed: {exc}") from exc
-        done.append(name)
-    return done
+    return names
 
 
 def gold_refresh(store: TableStore, as_of=None) -> DataFrame:
@@ -78,10 +96,12 @@ def materialize_query(store: TableStore, query: DataFrame, name: str) -> DataFra
     return store.replace("dw_gold", name, query)
 
 
-def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None) -> DataFrame:
+def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None, parallel_tables: int = 1) -> DataFrame:
     """Landing files to bronze, nine silver tables, then the gold mart.
 
     Returns ``(layer, table_name, row_count)`` of every stored table.
+    ``parallel_tables`` silver tables are rebuilt at once (see
+    ``silver_layer_refresh``).
     Raises ``RefreshError`` at the first failing step, after which every
     table is still readable at its previous version.
     """
@@ -93,7 +113,8 @@ def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None) -> DataFr
     except Exception as exc:
         raise RefreshError(f"bronze ingest failed: {exc}") from exc
     bronze = store.layer_source("dw_bronze")
-    silver_names = silver_layer_refresh(store, bronze, [n for n in RECIPES if n in bronze_names])
+    silver_names = silver_layer_refresh(store, bronze, [n for n in RECIPES if n in bronze_names],
+                                        parallel_tables=parallel_tables)
     try:
         gold_refresh(store, as_of)
     except Exception as exc:
