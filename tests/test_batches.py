@@ -109,3 +109,17 @@ def test_batch_of_unknown_table_is_rejected(spark, scratch, split_batches):
     first, _ = split_batches
     with pytest.raises(ValueError):
         incremental.apply_batch(TableStore(spark, scratch), {"merchants": first["shoppers"]})
+
+
+def test_parallel_silver_refresh_reports_the_failed_table(spark, scratch):
+    frames = golden.frames(spark)
+    broken = frames["payments"].withColumn("payment_value", F.raise_error(F.lit("bad export")).cast("double"))
+    source = Source({"shoppers": frames["customers"], "shop_orders": frames["orders"],
+                     "order_payments": broken})
+    store = TableStore(spark, scratch)
+    store.create_layers()
+    with pytest.raises(refresh.RefreshError, match="order_payments"):
+        refresh.silver_layer_refresh(store, source, ["shoppers", "order_payments", "shop_orders"],
+                                     parallel_tables=3)
+    assert store.exists("dw_silver", "shoppers") and store.exists("dw_silver", "shop_orders")
+    assert not store.exists("dw_silver", "order_payments")
