@@ -21,7 +21,7 @@ from lakemart.operators import audits, geo, sketches
 from lakemart.operators.cleaning import clean_table as clean_table_op
 from lakemart.operators.cleaning import dedup_rows as dedup_rows_op
 from lakemart.plans import mart, preference, refresh, reports
-from lakemart.plans.silver import RECIPES, SilverTables
+from lakemart.plans.silver import RECIPES, SilverTables, StoredSilverTables
 from lakemart.session import new_run_folder
 from lakemart.sources.raw import RawTables, read_raw
 from lakemart.sources.store import TableStore
@@ -31,6 +31,15 @@ def _silver(spark: SparkSession, data_dir: str) -> SilverTables:
     return SilverTables(RawTables(spark, data_dir))
 
 
+# Silver tables the per-person plans read more than once.
+PROFILE_INPUTS = ("shoppers", "shop_orders", "order_lines", "order_payments", "catalog_products")
+
+
+def _silver_reused(spark: SparkSession, data_dir: str, reuse=PROFILE_INPUTS) -> SilverTables:
+    """Silver tables with the ``reuse`` ones computed once per job and stored."""
+    return StoredSilverTables(RawTables(spark, data_dir), _store(spark, "silver-inputs"), reuse)
+
+
 def _store(spark: SparkSession, purpose: str) -> TableStore:
     store = TableStore(spark, new_run_folder(spark, purpose))
     store.create_layers()
@@ -319,7 +328,9 @@ def state_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def mart_top_category(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The mart with only each account's highest-spend category."""
-    return preference.mart_top_category(_mart(spark, data_dir, as_of), category_spend(spark, data_dir))
+    s = _silver_reused(spark, data_dir, ("shop_orders", "order_lines", "order_payments", "catalog_products"))
+    built = mart.customer_sales_mart(s.customers, s.orders, s.items, s.products, s.payments, resolve_as_of(as_of))
+    return preference.mart_top_category(built, mart.category_spend(s.orders, s.items, s.products, s.payments))
 
 
 def allocated_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +347,7 @@ def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One row per person, merging their accounts."""
-    s = _silver(spark, data_dir)
+    s = _silver_reused(spark, data_dir)
     return preference.customer_profile(s.customers, s.orders, s.items, s.products, s.payments,
                                        resolve_as_of(as_of))
 

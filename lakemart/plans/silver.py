@@ -156,3 +156,28 @@ class SilverTables:
     @property
     def category_translation(self) -> DataFrame:
         return self.table("category_names")
+
+
+class StoredSilverTables(SilverTables):
+    """Silver tables derived from raw tables, with chosen ones computed once and stored.
+
+    A plan that reads one silver table several times (the customer profile
+    reads orders four times) would otherwise repeat that table's cleaning and
+    deduplication shuffle in every branch. Each table named in ``reuse`` is
+    written once to ``store`` on first use and read back from Parquet (so
+    later plans keep column pruning and filter pushdown); the others stay
+    lazy.
+    """
+
+    def __init__(self, source, store, reuse=()):
+        super().__init__(source)
+        self.store = store
+        self.reuse = set(reuse)
+        self._stored: dict[str, DataFrame] = {}
+
+    def table(self, raw_name: str) -> DataFrame:
+        if raw_name not in self.reuse:
+            return super().table(raw_name)
+        if raw_name not in self._stored:
+            self._stored[raw_name] = self.store.replace("dw_silver", raw_name, super().table(raw_name))
+        return self._stored[raw_name]
