@@ -441,7 +441,7 @@ def late_delivery_model(spark: SparkSession, data_dir: str, test_suffixes: str =
     """
     from lakemart.models import late_delivery
 
-    s = _silver(spark, data_dir)
+    s = _silver_reused(spark, data_dir, ("shop_orders", "order_lines"))
     holdout = F.substring(F.col("order_id"), -1, 1).isin(list(test_suffixes))
     return late_delivery.late_delivery_model(s.orders, s.customers, s.items, s.products, s.sellers,
                                              s.payments, holdout)
@@ -458,7 +458,7 @@ def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted review scores from delivery outcome, prices and categories."""
     from lakemart.models import review_score
 
-    s = _silver(spark, data_dir)
+    s = _silver_reused(spark, data_dir, ("order_lines", "catalog_products"))
     return review_score.review_score_model(s.reviews, s.orders, s.items, s.products)
 
 
