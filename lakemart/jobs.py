@@ -37,7 +37,7 @@ PROFILE_INPUTS = ("shoppers", "shop_orders", "order_lines", "order_payments", "c
 
 def _silver_reused(spark: SparkSession, data_dir: str, reuse=PROFILE_INPUTS) -> SilverTables:
     """Silver tables with the ``reuse`` ones computed once per job and stored."""
-    return StoredSilverTables(RawTables(spark, data_dir), _store(spark, "silver-inputs"), reuse)
+    return StoredSilverTables(RawTables(spark, data_dir), _store(spark, "silver-inputs"), reuse).prepare()
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:

@@ -169,11 +169,23 @@ class StoredSilverTables(SilverTables):
     lazy.
     """
 
-    def __init__(self, source, store, reuse=()):
+    def __init__(self, source, store, reuse=(), parallel_tables: int = 4):
         super().__init__(source)
         self.store = store
         self.reuse = set(reuse)
         self._stored: dict[str, DataFrame] = {}
+        self.parallel_tables = parallel_tables
+
+    def prepare(self) -> "StoredSilverTables":
+        """Store every ``reuse`` table now, several at once as concurrent Spark jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        todo = sorted(self.reuse - set(self._stored))
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_tables)) as pool:
+            done = dict(zip(todo, pool.map(lambda name: self.store.replace(
+                "dw_silver", name, SilverTables.table(self, name)), todo)))
+        self._stored.update(done)
+        return self
 
     def table(self, raw_name: str) -> DataFrame:
         if raw_name not in self.reuse:
