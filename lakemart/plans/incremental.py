@@ -28,6 +28,7 @@ mart was built with; recency of untouched accounts is not recomputed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,13 +94,16 @@ def apply_batch(store: TableStore, batch: Mapping[str, DataFrame], as_of=None) -
     unknown = set(batch) - set(MART_SOURCES)
     if unknown:
         raise ValueError(f"batch holds tables the mart does not read: {sorted(unknown)}")
-    silver = {}
-    for name in MART_SOURCES:
+
+    def updated(name: str) -> DataFrame:
         stored = store.read("dw_silver", name)
-        if name in batch:
-            silver[name] = store.append("dw_silver", name, new_silver_rows(stored, batch[name], name))
-        else:
-            silver[name] = stored
+        if name not in batch:
+            return stored
+        return store.append("dw_silver", name, new_silver_rows(stored, batch[name], name))
+
+    # The silver tables are independent: their appends run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(MART_SOURCES)) as pool:
+        silver = dict(zip(MART_SOURCES, pool.map(updated, MART_SOURCES)))
     accounts = affected_accounts(silver, batch)
     old_mart = store.read("dw_gold", MART_TABLE)
     kept = old_mart.join(accounts, "customer_id", "left_anti").select(*MART_COLUMNS)
