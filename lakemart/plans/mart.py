@@ -95,6 +95,21 @@ def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def unpaid_order_facts(orders: DataFrame, amount_type) -> DataFrame:
+    """``order_facts`` of order rows known to have no payment (such as rows without an order id)."""
+    return _order_rows(orders).groupBy("order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.lit(False).alias("paid"),
+        F.lit(None).cast(amount_type).alias("paid_amount"),
+        F.lit(None).cast(amount_type).alias("pair_spend"),
+        F.min("purchased_at").alias("first_purchase"),
+        F.max("purchased_at").alias("last_purchase"),
+        F.sum("delivery_days").alias("delivery_days_sum"),
+        F.count("delivery_days").alias("delivery_days_n"),
+        F.sum(F.col("is_delivered").cast("long")).alias("delivered_rows"),
+    )
+
+
 def account_metrics(facts: DataFrame, as_of=None) -> DataFrame:
     """Every per-account metric of the mart from one aggregate over order facts."""
     days_n = F.sum("delivery_days_n")
@@ -183,8 +198,14 @@ def customer_sales_mart(customers: DataFrame, orders: DataFrame, items: DataFram
     known product appear. ``avg_delivery_time`` is NULL for accounts without
     a delivered order row.
     """
-    facts = order_facts(orders, payments)
-    metrics = account_metrics(facts, as_of).where(F.col("total_pedidos") > 0).drop("delivered_rows")
+    # Rows without an order id can match no payment or item; they only count
+    # for purchase dates and delivery time. Keeping them apart gives the two
+    # uses of the per-order facts identical inputs, so Spark shares the
+    # shuffles of the order rows between them.
+    facts = order_facts(orders.where(F.col("order_id").isNotNull()), payments)
+    unkeyed = unpaid_order_facts(orders.where(F.col("order_id").isNull()), facts.schema["paid_amount"].dataType)
+    metrics = (account_metrics(facts.unionByName(unkeyed), as_of)
+               .where(F.col("total_pedidos") > 0).drop("delivered_rows"))
     categories = (
         _item_categories(items, products)
         .join(facts.where(F.col("paid")).select("order_id", "customer_id"), "order_id")

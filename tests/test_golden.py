@@ -98,3 +98,18 @@ def test_results_do_not_depend_on_partitioning(spark, silver_tables):
                                         golden.AS_OF)
 
     assert sorted(rows(build(1)), key=sort_key) == sorted(rows(build(7)), key=sort_key)
+
+
+def test_rows_without_order_id_count_only_for_dates_and_delivery(spark, silver_tables):
+    s = silver_tables
+    # A made-up order row that lost its id: delivered three days after a later purchase.
+    extra = spark.createDataFrame(
+        [(None, "c1", "delivered", "2018-03-15 10:00:00", None, None, "2018-03-18 09:00:00", "2018-03-30 00:00:00")],
+        golden.ORDERS_SCHEMA)
+    orders = s["orders"].unionByName(silver.silver_orders(extra))
+    got = mart.customer_sales_mart(s["customers"], orders, s["items"], s["products"], s["payments"], golden.AS_OF)
+    c1 = {tuple(r) for r in got.where("customer_id = 'c1'").select(
+        "total_pedidos", "total_gasto", "data_ultima_compra", "dias_desde_ultima_compra", "avg_delivery_time")
+        .collect()}
+    assert c1 == {(2, 250.0, golden.ts("2018-03-15 10:00:00"), 17, 8 / 3)}
+    assert got.count() == len(golden.EXPECTED_MART)
