@@ -9,7 +9,6 @@ double at the end.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from lakemart.functions._cols import as_column
 

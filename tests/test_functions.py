@@ -5,7 +5,6 @@ import re
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakemart import functions as lf
 
