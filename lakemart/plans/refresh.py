@@ -3,7 +3,8 @@
 ``silver_table_refresh`` rebuilds one silver table, ``silver_layer_refresh``
 all nine, ``gold_refresh`` the customer sales mart, and
 ``warehouse_refresh`` runs landing files to bronze, silver and gold in that
-order, stopping at the first failure. Every write goes through the
+order, stopping at the first failed layer. Independent tables within a layer
+are rebuilt as concurrent Spark jobs. Every write goes through the
 versioned ``TableStore``, so an interrupted or failed run leaves each table
 at its previous version and a rerun needs no clean-up.
 """
@@ -53,7 +54,7 @@ def silver_table_refresh(store: TableStore, bronze, table_name: str) -> DataFram
 
 
 def silver_layer_refresh(store: TableStore, bronze, tables: Iterable[str] = RECIPES,
-                         parallel_tables: int = 1) -> list[str]:
+                         parallel_tables: int = 4) -> list[str]:
     """Rebuild every silver table; a failing recipe fails the run.
 
     The tables are independent, so with ``parallel_tables > 1`` that many
@@ -96,7 +97,7 @@ def materialize_query(store: TableStore, query: DataFrame, name: str) -> DataFra
     return store.replace("dw_gold", name, query)
 
 
-def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None, parallel_tables: int = 1) -> DataFrame:
+def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None, parallel_tables: int = 4) -> DataFrame:
     """Landing files to bronze, nine silver tables, then the gold mart.
 
     Returns ``(layer, table_name, row_count)`` of every stored table.
