@@ -33,6 +33,7 @@ from lakemart.models.features import (
     order_payment_features,
     purchase_calendar,
 )
+from lakemart.session import stored_copy
 
 # Pseudo-count of the seller late-share prior (orders' worth of the overall rate).
 SELLER_PRIOR_WEIGHT = 20.0
@@ -115,7 +116,7 @@ def late_delivery_model(orders: DataFrame, customers: DataFrame, items: DataFram
     train_labels = population.where(~F.col("is_test")).select("order_id", "late")
     features = late_delivery_features(population, train_labels, orders, customers, items, products,
                                       sellers, payments)
-    features = features.withColumn("late", F.col("late").cast("double")).persist()
+    features = stored_copy(features.withColumn("late", F.col("late").cast("double")), "late-delivery-features")
     model = late_delivery_pipeline(seed).fit(features.where(~F.col("is_test")))
     scored = model.transform(features.where(F.col("is_test")))
     return scored.select("order_id", vector_to_array("probability")[1].alias("p_late"))

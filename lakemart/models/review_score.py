@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lakemart.functions import calendar_days_between
 from lakemart.models.features import order_item_features
 from lakemart.operators.ranking import first_in_group, rank_key
+from lakemart.session import stored_copy
 
 NUMERIC = ("delivered", "late", "on_time", "delivery_days", "days_late", "promised_days", "n_items",
            "items_price", "items_freight")
@@ -85,7 +86,7 @@ def review_score_pipeline(seed: int = 5) -> Pipeline:
 def review_score_model(reviews: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
                        test_share: float = 0.2, seed: int = 5) -> DataFrame:
     """``(review_id, order_id, review_score, predicted_score, is_test)`` for every example."""
-    examples = review_examples(reviews, orders, items, products, test_share).persist()
+    examples = stored_copy(review_examples(reviews, orders, items, products, test_share), "review-examples")
     model = review_score_pipeline(seed).fit(examples.where(~F.col("is_test")))
     scored = model.transform(examples)
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))

@@ -21,6 +21,8 @@ from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.session import stored_copy
+
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 
 
@@ -45,10 +47,10 @@ def rfm_pipeline(k: int, seed: int, max_iter: int = 50) -> Pipeline:
 
 def rfm_segments(profile: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """One row per person: recency, frequency, monetary and ``segment`` in 1..k."""
-    table = rfm_table(profile).withColumns({
+    table = stored_copy(rfm_table(profile).withColumns({
         "log_frequency": F.log1p(F.greatest(F.col("frequency"), F.lit(0.0))),
         "log_monetary": F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))),
-    }).persist()
+    }), "rfm-table")
     model = rfm_pipeline(k, seed).fit(table)
     centres = model.stages[-1].clusterCenters()
     value = {i: float(c[1] + c[2] - c[0]) for i, c in enumerate(centres)}

@@ -64,3 +64,17 @@ def shared_scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared scratch root."""
     return f"{shared_scratch_root(spark)}/lakemart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_copy(df, purpose: str):
+    """Write ``df`` once as Parquet to a fresh folder below the shared scratch root and read it back.
+
+    Used where a plan is read several times (a model is fitted on a feature
+    table and then applies to it): the copy cuts the lineage, so the inputs
+    are not recomputed and a lost executor costs only its tasks, and unlike
+    a cache it holds no executor memory after the job.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
