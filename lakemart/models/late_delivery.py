@@ -8,10 +8,9 @@ than the estimated date.
 Features use only what is known when the order is placed: the promised
 delivery time and the purchase calendar, the account's state and zip
 region, the items (count, distinct products and sellers, price, freight,
-weight, volume), the first item's seller state, the payments, and each
-seller's smoothed share of late orders among the *training* orders (target
-encoding; test labels never reach it). Delivery, carrier and approval dates,
-status and reviews are never used.
+weight, volume), the first item's seller state and whether it is the
+account's state, and the payments. Delivery, carrier and approval dates,
+status, reviews and labels are never features; labels only train the model.
 
 The model is MLlib's gradient-boosted trees classifier; ``p_late`` is its
 probability of the late class, for the held-out orders only.
@@ -35,12 +34,10 @@ from lakemart.models.features import (
 )
 from lakemart.session import stored_copy
 
-# Pseudo-count of the seller late-share prior (orders' worth of the overall rate).
-SELLER_PRIOR_WEIGHT = 20.0
 CATEGORICAL = ("customer_state", "seller_state", "zip_region")
 NUMERIC = ("promised_days", "purchase_dow", "purchase_month", "purchase_hour", "n_items", "n_products",
            "n_sellers", "items_price", "items_freight", "freight_share", "items_weight_g", "items_volume_cm3",
-           "paid_value", "n_payments", "max_installments", "uses_voucher", "same_state", "seller_late_share")
+           "paid_value", "n_payments", "max_installments", "uses_voucher", "same_state")
 
 
 def late_delivery_population(orders: DataFrame) -> DataFrame:
@@ -56,34 +53,16 @@ def late_delivery_population(orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_late_share(labelled: DataFrame, items: DataFrame) -> DataFrame:
-    """Per order: mean over its lines of the sellers' smoothed late share in ``labelled``.
-
-    ``labelled`` holds ``(order_id, late)`` of training orders only; shares
-    are shrunk towards the overall late rate by ``SELLER_PRIOR_WEIGHT``.
-    """
-    lines = items.select("order_id", "seller_id")
-    # The overall late rate is one number, computed by a distributed aggregate.
-    prior = F.lit(float(labelled.agg(F.avg("late")).first()[0] or 0.0))
-    per_seller = (lines.join(labelled, "order_id").groupBy("seller_id")
-                  .agg(F.sum("late").alias("late_n"), F.count(F.lit(1)).alias("n"))
-                  .select("seller_id", ((F.col("late_n") + prior * SELLER_PRIOR_WEIGHT)
-                                        / (F.col("n") + SELLER_PRIOR_WEIGHT)).alias("share")))
-    return (lines.join(per_seller, "seller_id", "left").groupBy("order_id")
-            .agg(F.avg("share").alias("seller_late_share")))
-
-
-def late_delivery_features(population: DataFrame, train_labels: DataFrame, orders: DataFrame,
-                           customers: DataFrame, items: DataFrame, products: DataFrame,
-                           sellers: DataFrame, payments: DataFrame) -> DataFrame:
+def late_delivery_features(population: DataFrame, orders: DataFrame, customers: DataFrame,
+                           items: DataFrame, products: DataFrame, sellers: DataFrame,
+                           payments: DataFrame) -> DataFrame:
     """One row per population order: its columns plus the purchase-time features."""
     base = population.select("*", *purchase_calendar("purchased_at", "estimated_at")) \
         .drop("purchased_at", "estimated_at")
     out = (base
            .join(order_customer_state(orders, customers), "order_id", "left")
            .join(order_item_features(items, products, sellers), "order_id", "left")
-           .join(order_payment_features(payments), "order_id", "left")
-           .join(seller_late_share(train_labels, items), "order_id", "left"))
+           .join(order_payment_features(payments), "order_id", "left"))
     out = out.withColumns({
         "freight_share": F.col("items_freight") / (F.col("items_price") + F.col("items_freight")),
         "same_state": (F.col("customer_state") == F.col("seller_state")).cast("double"),
@@ -113,9 +92,7 @@ def late_delivery_model(orders: DataFrame, customers: DataFrame, items: DataFram
     Returns ``(order_id, p_late)`` per test order.
     """
     population = late_delivery_population(orders).withColumn("is_test", holdout)
-    train_labels = population.where(~F.col("is_test")).select("order_id", "late")
-    features = late_delivery_features(population, train_labels, orders, customers, items, products,
-                                      sellers, payments)
+    features = late_delivery_features(population, orders, customers, items, products, sellers, payments)
     features = stored_copy(features.withColumn("late", F.col("late").cast("double")), "late-delivery-features")
     model = late_delivery_pipeline(seed).fit(features.where(~F.col("is_test")))
     scored = model.transform(features.where(F.col("is_test")))
