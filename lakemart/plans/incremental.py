@@ -19,9 +19,10 @@ the tables a full rebuild over all rows seen so far would give:
   as one new version.
 
 Both steps go through the versioned table store, so between and during
-batches readers see the previous or the new tables whole. Re-applying a
-batch appends no silver rows and recomputes the same mart rows, so it
-changes nothing. The reference date ``as_of`` must be the one the stored
+batches readers see the previous or the new tables whole. The mart records
+the silver versions it was built from, so re-applying a batch finds no new
+silver rows and writes nothing at all, while a rerun after a stop between
+the silver appends and the mart still rebuilds the touched accounts. The reference date ``as_of`` must be the one the stored
 mart was built with; recency of untouched accounts is not recomputed.
 """
 
@@ -34,11 +35,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.plans.mart import MART_COLUMNS, customer_sales_mart
-from lakemart.plans.refresh import MART_TABLE
+from lakemart.plans.refresh import MART_SOURCE_TABLES, MART_TABLE, mart_sources
 from lakemart.plans.silver import recipe_for
 from lakemart.sources.store import TableStore
 
-MART_SOURCES = ("shoppers", "shop_orders", "order_lines", "order_payments", "catalog_products")
+MART_SOURCES = MART_SOURCE_TABLES
 
 
 def new_silver_rows(stored: DataFrame, raw_batch: DataFrame, table_name: str) -> DataFrame:
@@ -95,17 +96,25 @@ def apply_batch(store: TableStore, batch: Mapping[str, DataFrame], as_of=None) -
     if unknown:
         raise ValueError(f"batch holds tables the mart does not read: {sorted(unknown)}")
 
-    def updated(name: str) -> DataFrame:
+    def updated(name: str) -> tuple[DataFrame, int]:
         stored = store.read("dw_silver", name)
         if name not in batch:
-            return stored
-        return store.append("dw_silver", name, new_silver_rows(stored, batch[name], name))
+            return stored, 0
+        return store.append_rows("dw_silver", name, new_silver_rows(stored, batch[name], name))
 
     # The silver tables are independent: their appends run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(MART_SOURCES)) as pool:
-        silver = dict(zip(MART_SOURCES, pool.map(updated, MART_SOURCES)))
+        results = dict(zip(MART_SOURCES, pool.map(updated, MART_SOURCES)))
+    silver = {name: df for name, (df, _) in results.items()}
+    sources = mart_sources(store)
+    if store.built_from("dw_gold", MART_TABLE) == sources:
+        # The mart was built from exactly these silver versions (nothing new was
+        # appended and no earlier run stopped between its appends and the mart),
+        # so no mart row can change: leave every table as it is.
+        return store.read("dw_gold", MART_TABLE)
     accounts = affected_accounts(silver, batch)
     old_mart = store.read("dw_gold", MART_TABLE)
     kept = old_mart.join(accounts, "customer_id", "left_anti").select(*MART_COLUMNS)
     recomputed = mart_for_accounts(silver, accounts, as_of).select(*MART_COLUMNS)
-    return store.replace("dw_gold", MART_TABLE, kept.unionByName(recomputed))
+    return store.replace("dw_gold", MART_TABLE, kept.unionByName(recomputed), built_from=sources)
+

@@ -24,6 +24,8 @@ from lakemart.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 MART_TABLE = "dm_vendas_clientes"
+# Silver tables the mart is computed from.
+MART_SOURCE_TABLES = ("shoppers", "shop_orders", "order_lines", "order_payments", "catalog_products")
 
 
 class RefreshError(RuntimeError):
@@ -89,7 +91,12 @@ def gold_refresh(store: TableStore, as_of=None) -> DataFrame:
     mart = customer_sales_mart(silver.table("shoppers"), silver.table("shop_orders"),
                                silver.table("order_lines"), silver.table("catalog_products"),
                                silver.table("order_payments"), as_of)
-    return store.replace("dw_gold", MART_TABLE, mart)
+    return store.replace("dw_gold", MART_TABLE, mart, built_from=mart_sources(store))
+
+
+def mart_sources(store: TableStore) -> list[str]:
+    """``table=version`` of the current silver tables the mart is computed from."""
+    return [f"{name}={store.version_of('dw_silver', name)}" for name in MART_SOURCE_TABLES]
 
 
 def materialize_query(store: TableStore, query: DataFrame, name: str) -> DataFrame:

@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("dw_bronze", "dw_silver", "dw_gold")
 COMMIT_MARKER = "_COMMITTED"
+SOURCES_FILE = "_BUILT_FROM"
 
 
 class TableStore:
@@ -116,6 +117,26 @@ class TableStore:
         finally:
             stream.close()
 
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._path(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text, "utf-8"))
+        finally:
+            out.close()
+
+    def version_of(self, layer: str, name: str) -> str | None:
+        """Name of the newest committed version of a table, or None."""
+        path = self.current_path(layer, name)
+        return path.rsplit("/", 1)[-1] if path else None
+
+    def built_from(self, layer: str, name: str) -> list[str] | None:
+        """What the newest version of a table was recorded as built from, if anything."""
+        path = self.current_path(layer, name)
+        if path is None or not self._exists(f"{path}/{SOURCES_FILE}"):
+            return None
+        return [line for line in self._read_text(f"{path}/{SOURCES_FILE}").splitlines() if line]
+
     def _commit(self, path: str, parts: list[str] | None = None) -> None:
         fs, marker = self._path(f"{path}/{COMMIT_MARKER}")
         out = fs.create(marker, False)
@@ -134,15 +155,19 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(*parts)
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, layer: str, name: str, df: DataFrame, built_from: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the new version of ``layer.name`` and return it read back.
 
         If the write raises, nothing is committed and the exception propagates.
+        ``built_from`` optionally records what the version was computed from
+        (read back with ``built_from``), written before the commit marker.
         """
         base = self.table_dir(layer, name)
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/{version}"
         df.write.mode("errorifexists").parquet(path)
+        if built_from is not None:
+            self._write_text(f"{path}/{SOURCES_FILE}", "\n".join(built_from) + "\n")
         self._commit(path)
         earlier = self._written.setdefault((layer, name), [])
         for old in earlier:
@@ -160,9 +185,18 @@ class TableStore:
         without a version stores ``df`` as its first version. The columns
         must match the stored table's. Returns the whole table read back.
         """
+        return self.append_rows(layer, name, df)[0]
+
+    def append_rows(self, layer: str, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """``append``, also returning how many rows were added.
+
+        When ``df`` holds no rows, no version is committed (the folder written
+        for it in this call is removed), so the table is left exactly as it was.
+        """
         parts = self.current_parts(layer, name)
         if not parts:
-            return self.replace(layer, name, df)
+            out = self.replace(layer, name, df)
+            return out, out.count()
         stored = self.spark.read.parquet(*parts).schema
         if [(f.name, f.dataType) for f in stored.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
             raise ValueError(f"cannot append to {layer}.{name}: columns {df.schema.simpleString()} "
@@ -171,10 +205,15 @@ class TableStore:
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/{version}"
         df.write.mode("errorifexists").parquet(path)
+        # Parquet footers hold the row counts, so this reads no data pages.
+        added = self.spark.read.parquet(path).count()
+        if added == 0:
+            self._delete(path)
+            return self.read(layer, name), 0
         self._commit(path, [p.rsplit("/", 1)[-1] for p in parts] + [version])
         self._written.setdefault((layer, name), []).append(path)
-        log.info("appended to %s.%s as %s", layer, name, version)
-        return self.read(layer, name)
+        log.info("appended %d rows to %s.%s as %s", added, layer, name, version)
+        return self.read(layer, name), added
 
     def layer_source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)

@@ -99,10 +99,26 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch, split_batches):
     mart_rows = rows(out)
     assert mart_rows == sorted(golden.EXPECTED_MART, key=lambda r: tuple((v is None, str(v)) for v in r))
     silver_orders = rows(store.read("dw_silver", "shop_orders"))
-    # The same batch again changes nothing.
+    versions = {(layer, name): store.versions(layer, name) for layer, name in
+                [("dw_gold", "dm_vendas_clientes")] + [("dw_silver", n) for n in incremental.MART_SOURCES]}
+    # The same batch again changes nothing: no new version of any table.
     again = incremental.apply_batch(store, second, golden.AS_OF)
     assert rows(again) == mart_rows
     assert rows(store.read("dw_silver", "shop_orders")) == silver_orders
+    assert {key: store.versions(*key) for key in versions} == versions
+
+
+def test_rerun_after_a_stop_between_silver_and_mart_finishes_the_mart(spark, scratch, split_batches):
+    first, second = split_batches
+    store = TableStore(spark, scratch)
+    store.create_layers()
+    refresh.silver_layer_refresh(store, Source(first), incremental.MART_SOURCES)
+    refresh.gold_refresh(store, golden.AS_OF)
+    # A first run stored the batch's silver rows and stopped before the mart.
+    for name, raw in second.items():
+        store.append("dw_silver", name, incremental.new_silver_rows(store.read("dw_silver", name), raw, name))
+    out = incremental.apply_batch(store, second, golden.AS_OF)
+    assert rows(out) == sorted(golden.EXPECTED_MART, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_batch_of_unknown_table_is_rejected(spark, scratch, split_batches):
