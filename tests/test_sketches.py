@@ -55,3 +55,26 @@ def test_buyers_by_state_job_close_to_exact(spark):
              customers.groupBy("customer_state").agg(F.count_distinct("customer_unique_id").alias("n")).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[s] - n) <= max(1.0, 0.05 * n) for s, n in exact.items())
+
+
+def test_delivery_quantiles_job_within_rank_error(spark):
+    from lakemart import functions as lf
+
+    sf = data_dir("sf0.01")
+    got = {r.purchase_month: r for r in jobs.approx_delivery_days_quantiles(spark, sf).collect()}
+    orders = SilverTables(RawTables(spark, sf)).orders
+    days = (orders.where(F.col("delivered") == 1)
+            .select(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("m"),
+                    lf.calendar_days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("d"))
+            .where(F.col("d").isNotNull()))
+    by_month = {}
+    for r in days.collect():
+        by_month.setdefault(r.m, []).append(r.d)
+    assert got.keys() == by_month.keys()
+    for month, values in by_month.items():
+        n = len(values)
+        assert got[month].n == n
+        for q, v in ((0.5, got[month].p50), (0.9, got[month].p90)):
+            below = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            assert v in values and below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n
