@@ -248,14 +248,18 @@ def top_spenders_by_state(mart: DataFrame, n: int = 10) -> DataFrame:
 
 
 def state_summary(mart: DataFrame) -> DataFrame:
-    """Per state: rows, accounts, people, and spend counted once per account."""
-    per_account = mart.select("estado_cliente", "customer_id", "total_gasto").distinct()
-    spend = per_account.groupBy("estado_cliente").agg(
+    """Per state: rows, accounts, people, and spend counted once per account.
+
+    Each distinct count is taken over distinct keys first (one row per
+    state and account, one per state and person), so no row is expanded.
+    """
+    per_account = mart.groupBy("estado_cliente", "customer_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("total_gasto").alias("total_gasto"))
+    accounts = per_account.groupBy("estado_cliente").agg(
+        F.sum("rows").alias("mart_rows"),
+        F.count(F.lit(1)).alias("accounts"),
         cents_to_double(F.sum(decimal_cents("total_gasto"))).alias("total_spend"))
-    counts = mart.groupBy("estado_cliente").agg(
-        F.count(F.lit(1)).alias("mart_rows"),
-        F.count_distinct("customer_id").alias("accounts"),
-        F.count_distinct("customer_unique_id").alias("persons"),
-    )
-    return counts.join(spend, counts["estado_cliente"].eqNullSafe(spend["estado_cliente"])).select(
-        counts["estado_cliente"], "mart_rows", "accounts", "persons", "total_spend")
+    persons = (mart.select("estado_cliente", "customer_unique_id").distinct()
+               .groupBy("estado_cliente").agg(F.count(F.lit(1)).alias("persons")))
+    joined = accounts.join(persons, accounts["estado_cliente"].eqNullSafe(persons["estado_cliente"]))
+    return joined.select(accounts["estado_cliente"], "mart_rows", "accounts", "persons", "total_spend")
