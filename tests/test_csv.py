@@ -114,3 +114,44 @@ def test_bronze_ingest_skips_stray_files(spark, scratch):
     summary = [tuple(r) for r in landing.bronze_summary(store, ["t"]).collect()]
     assert summary == [("t", 6, 3)]
     assert dict(store.read("dw_bronze", "t").dtypes)["id"] == "bigint"
+
+
+def _write_rows(path, schema_text, rows):
+    import csv
+
+    names = [part.strip().split(" ")[0] for part in schema_text.split(",")]
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        out = csv.writer(f, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n")
+        out.writerow(names)
+        for row in rows:
+            out.writerow(["" if v is None else v for v in row])
+
+
+def _sort_key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def test_command_line_refresh_then_question(spark, scratch, capsys):
+    from lakemart import cli
+    from lakemart.plans import mart, refresh
+    from tests import golden
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name, schema, rows_ in [("shoppers", golden.CUSTOMERS_SCHEMA, golden.CUSTOMERS),
+                                ("shop_orders", golden.ORDERS_SCHEMA, golden.ORDERS),
+                                ("order_lines", golden.ITEMS_SCHEMA, golden.ITEMS),
+                                ("order_payments", golden.PAYMENTS_SCHEMA, golden.PAYMENTS),
+                                ("catalog_products", golden.PRODUCTS_SCHEMA, golden.PRODUCTS)]:
+        _write_rows(os.path.join(folder, f"{name}.csv"), schema, rows_)
+    warehouse = os.path.join(scratch, "wh")
+    assert cli.main(["refresh", "--landing", folder, "--warehouse", warehouse, "--as-of", golden.AS_OF], spark) == 0
+    stored = TableStore(spark, warehouse).read("dw_gold", refresh.MART_TABLE)
+    got = [tuple(r) for r in stored.select(*mart.MART_COLUMNS).collect()]
+    assert sorted(got, key=_sort_key) == sorted(golden.EXPECTED_MART, key=_sort_key)
+    capsys.readouterr()
+    assert cli.main(["top-spenders", "--warehouse", warehouse, "--state", "SP", "-n", "2"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "u8" in printed and "u2" in printed and "u1" not in printed
+    with pytest.raises(Exception, match="no silver recipe"):
+        cli.main(["silver-table", "--warehouse", warehouse, "--table", "unknown"], spark)
