@@ -41,7 +41,9 @@ def allocated_shares(orders: DataFrame, items: DataFrame, products: DataFrame,
                      payments: DataFrame) -> DataFrame:
     """Per (account, category): allocated spend in whole millionths (``allocated_micros``)."""
     eligible = items.select("order_id", "product_id").join(_product_category(products), "product_id")
-    per_category = eligible.groupBy("order_id", "product_category_name").agg(
+    # Partitioning by order alone serves both the per-(order, category) count and
+    # the per-order window below, so the item rows are shuffled once.
+    per_category = eligible.repartition("order_id").groupBy("order_id", "product_category_name").agg(
         F.count(F.lit(1)).alias("items_in_category"))
     per_category = per_category.withColumn(
         "eligible_items", F.sum("items_in_category").over(Window.partitionBy("order_id")))
