@@ -20,6 +20,7 @@ Layout:
 * ``models`` - MLlib models over the mart (segments, late delivery, review score).
 * ``jobs`` - one entry function per report, taking a session and a folder of
   raw exports.
+* ``cli`` - the command line (``python -m lakemart``) of the refresh jobs.
 """
 
 __all__ = ["__version__"]
