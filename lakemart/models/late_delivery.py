@@ -72,7 +72,7 @@ def late_delivery_features(population: DataFrame, orders: DataFrame, customers:
     return out.withColumns({**numeric, **categorical})
 
 
-def late_delivery_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 4) -> Pipeline:
+def late_delivery_pipeline(seed: int = 7, max_iter: int = 25, max_depth: int = 4) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(stages=[
