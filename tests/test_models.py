@@ -138,3 +138,25 @@ def test_rfm_segments_are_a_kmeans_fixed_point(spark):
     # Segment 1 is the most valuable: most recent, most frequent, highest spend.
     best = [r for r in rows if r.segment == 1]
     assert np.mean([r.monetary for r in best]) > np.mean([r.monetary for r in rows])
+
+
+def test_late_delivery_job_ranks_held_out_exports(spark):
+    from lakemart import jobs
+    from lakemart.plans.silver import SilverTables
+    from lakemart.sources.raw import RawTables
+    from tests.conftest import data_dir
+
+    sf = data_dir("sf0.01")
+    scores = jobs.late_delivery_model(spark, sf)
+    population = late_delivery.late_delivery_population(SilverTables(RawTables(spark, sf)).orders)
+    test_orders = population.where(holdout())
+    assert scores.count() == test_orders.count()
+    assert late_delivery.roc_auc(scores, population) >= 0.75
+
+
+def test_review_score_job_beats_the_mean_on_exports(spark):
+    from lakemart import jobs
+    from tests.conftest import data_dir
+
+    model_rmse, baseline = review_score.held_out_rmse(jobs.review_score_model(spark, data_dir("sf0.01")))
+    assert model_rmse < baseline
