@@ -23,7 +23,8 @@ batches readers see the previous or the new tables whole. The mart records
 the silver versions it was built from, so re-applying a batch finds no new
 silver rows and writes nothing at all, while a rerun after a stop between
 the silver appends and the mart still rebuilds the touched accounts (after
-a stop, rerun the same batch before applying the next one). The ``as_of`` must be the one the stored mart was built with; recency of
+a stop, rerun the same batch before applying the next one). The reference
+date ``as_of`` must be the one the stored mart was built with; recency of
 untouched accounts is not recomputed.
 """
 
