@@ -68,3 +68,10 @@ def test_hot_product_partition_is_split_in_the_category_join(spark, scratch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_mart_shares_the_order_shuffle_between_metrics_and_categories(spark):
+    df = jobs.top_spenders(spark, data_dir())
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("ReusedExchange") >= 2
