@@ -155,3 +155,8 @@ def test_command_line_refresh_then_question(spark, scratch, capsys):
     assert "u8" in printed and "u2" in printed and "u1" not in printed
     with pytest.raises(Exception, match="no silver recipe"):
         cli.main(["silver-table", "--warehouse", warehouse, "--table", "unknown"], spark)
+    # Rebuilding one silver table and then the mart gives the same mart.
+    assert cli.main(["silver-table", "--warehouse", warehouse, "--table", "shop_orders"], spark) == 0
+    assert cli.main(["gold", "--warehouse", warehouse, "--as-of", golden.AS_OF], spark) == 0
+    again = TableStore(spark, warehouse).read("dw_gold", refresh.MART_TABLE).select(*mart.MART_COLUMNS)
+    assert sorted((tuple(r) for r in again.collect()), key=_sort_key) == sorted(golden.EXPECTED_MART, key=_sort_key)
