@@ -39,3 +39,21 @@ def test_allocations_add_up_to_what_was_paid(spark):
     expected_micros = accounts.join(paid, "order_id").agg(F.sum(F.col("cents") * 10_000)).first()[0]
     items = eligible_orders.count()
     assert expected_micros - items * 2 <= allocated <= expected_micros
+
+
+def test_profile_has_one_row_per_person_of_the_mart(spark):
+    sf = data_dir("sf0.01")
+    profile = jobs.customer_profile(spark, sf)
+    mart_persons = jobs.customer_sales_mart(spark, sf).select("customer_unique_id").distinct()
+    assert profile.count() == profile.select("customer_unique_id").distinct().count() == mart_persons.count()
+
+
+def test_favorite_category_gives_each_account_its_largest_allocation(spark):
+    sf = data_dir("sf0.01")
+    favorite = jobs.favorite_category(spark, sf)
+    allocated = jobs.allocated_category_spend(spark, sf)
+    best = allocated.groupBy("customer_id").agg(F.max("allocated").alias("best"))
+    joined = favorite.join(best, "customer_id", "full")
+    assert joined.where(F.col("allocated").isNull() != F.col("best").isNull()).count() == 0
+    assert joined.where(F.col("allocated") != F.col("best")).count() == 0
+    assert favorite.count() == favorite.select("customer_id").distinct().count() == best.count()
