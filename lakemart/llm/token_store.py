@@ -80,11 +80,14 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
         if step % CHECKPOINT == 0:
             states.append(state.copy())
     starts = np.concatenate(([0], np.cumsum([len(x) for x in reversed(words)])))[:-1:CHECKPOINT]
-    return Block(len(ids), np.concatenate(words[::-1]), states[::-1], starts.tolist(), zlib.crc32(ids.tobytes()))
+    coded = np.concatenate(words[::-1])
+    return Block(len(ids), coded, states[::-1], starts.tolist(), zlib.crc32(coded.tobytes()))
 
 
 def decode_block(block: Block, table: FrequencyTable, first: int = 0, last: int | None = None) -> np.ndarray:
-    """The ids from checkpoint ``first`` to before ``last``; a whole block is held against its checksum."""
+    """The ids from checkpoint ``first`` to before ``last``, of a block that matches its checksum."""
+    if zlib.crc32(block.words.tobytes()) != block.checksum:
+        raise ValueError("a block's words do not match its checksum")
     slots, before, of_slot = table.arrays()
     steps = range(first * CHECKPOINT, min(-(-block.size // LANES), (last or len(block.states)) * CHECKPOINT))
     state, at, found = block.states[first].copy(), block.starts[first], []
@@ -98,10 +101,7 @@ def decode_block(block: Block, table: FrequencyTable, first: int = 0, last: int
         now[low] = (now[low] << _WORD) | block.words[at:at + len(low)]
         at += len(low)
         state[:len(now)] = now
-    ids = table.ids[np.concatenate(found)].astype("<u4")
-    if len(ids) == block.size and zlib.crc32(ids.tobytes()) != block.checksum:
-        raise ValueError("a block's tokens do not match its checksum")
-    return ids
+    return table.ids[np.concatenate(found)].astype("<u4")
 
 
 def _segment(number: int, docs: list, texts: list[np.ndarray]) -> pa.RecordBatch:
