@@ -33,6 +33,7 @@ THRESHOLD = 80  # per cent
 SKETCH = 48
 SPREAD = 5  # standard deviations allowed between a sketch's overlap and its expectation
 BLOCK = 500
+SLOTS = 1 << 17  # of the table that keeps most texts out of the exact comparison's shuffle
 _CELLS = 4_000_000  # of one slice of the table of documents and shingles
 
 
@@ -176,7 +177,13 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD,
     promising = stored_copy(
         blocks.join(classes.select("doc", "sketch"), "doc").groupBy(*keys)
         .applyInArrow(_promising(threshold), "pivot long, low long, high long, doc long"), "near-dedup-pairs")
-    sets = (documents.join(promising.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    # Few documents are compared exactly. The slots their ids fall into make a table of bounded size,
+    # which drops most other texts where they are read; the join on the ids themselves then decides.
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS))
+    wanted = promising.select("doc").distinct()
+    near = documents.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot",
+                                                   "left_semi")
+    sets = (near.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
             .select("doc", F.arrow_udf(_shingle_sets, "array<long>")("text").alias("shingles")))
     links = (promising.join(sets, "doc").groupBy(*keys)
              .applyInArrow(_links(threshold), "a long, b long"))
