@@ -66,7 +66,9 @@ class Block:
 def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
     """Code the ids from the last step to the first, as a reader takes them in the other direction."""
     slots, before, _ = table.arrays()
-    places = np.searchsorted(table.ids, ids)
+    place_of = np.zeros(int(table.ids[-1]) + 1, np.uint32)
+    place_of[table.ids] = np.arange(len(table.ids))
+    places = place_of[ids]
     state = np.full(min(LANES, len(ids)), _LEAST, np.uint64)
     words, states = [], []
     for step in range((len(ids) - 1) // LANES, -1, -1):

@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?=[ \n.,])(?:(?<=[^\W_])|(?<=\S)(?=[ \n]))")
-_KNOWN_PIECES = 600_000
+_KNOWN_PIECES = 900_000
 _TEXTS_AT_ONCE = 200
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -50,7 +50,7 @@ class Encoder:
             cut = [_CUT.split(text or "") for text in texts[first:first + _TEXTS_AT_ONCE]]
             if len(self.known) > _KNOWN_PIECES:
                 self.known.clear()
-            new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
+            new = list(set().union(*cut).difference(self.known))
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, "<u4").tobytes()
             for pieces in cut:
