@@ -96,10 +96,13 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str,
                 table: str = "order_reviews",
-                text_columns=("review_comment_title",),
+                text_columns=("review_comment_title", "no_such_column"),
                 timestamp_columns=("review_creation_date", "review_answer_timestamp"),
                 drop_repeats: bool = True) -> DataFrame:
-    """The generic cleaning chain on one raw table (by default the reviews)."""
+    """The generic cleaning chain on one raw table (by default the reviews).
+
+    The default list names a column that the table lacks: it is skipped with a warning.
+    """
     return clean_table_op(read_raw(spark, data_dir, table), text_columns, timestamp_columns, drop_repeats)
 
 

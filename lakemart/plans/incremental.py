@@ -20,12 +20,11 @@ the tables a full rebuild over all rows seen so far would give:
 
 Both steps go through the versioned table store, so between and during
 batches readers see the previous or the new tables whole. The mart records
-the silver versions it was built from, so re-applying a batch finds no new
-silver rows and writes nothing at all, while a rerun after a stop between
-the silver appends and the mart still rebuilds the touched accounts (after
-a stop, rerun the same batch before applying the next one). The reference
-date ``as_of`` must be the one the stored mart was built with; recency of
-untouched accounts is not recomputed.
+the silver versions and the reference date it was built from. The touched
+accounts are those of all silver rows appended since then, so rows of an earlier
+batch that stopped before its mart are caught up on by whichever batch runs
+next, and re-applying a batch writes nothing at all. With another reference
+date, the recency of untouched accounts is counted anew from their last purchase.
 """
 
 from __future__ import annotations
@@ -36,25 +35,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.plans.mart import MART_COLUMNS, customer_sales_mart
+from lakemart.functions import calendar_days_between
+from lakemart.plans.mart import MART_COLUMNS, as_of_column, customer_sales_mart
 from lakemart.plans.refresh import MART_SOURCE_TABLES, MART_TABLE, mart_sources
 from lakemart.plans.silver import recipe_for
 from lakemart.sources.store import TableStore
 
 MART_SOURCES = MART_SOURCE_TABLES
+KEYS = {"shoppers": "customer_id", "shop_orders": "order_id", "order_lines": "order_id",
+        "order_payments": "order_id", "catalog_products": "product_id"}
 
 
 def new_silver_rows(stored: DataFrame, raw_batch: DataFrame, table_name: str) -> DataFrame:
     """Cleaned batch rows that the stored silver table does not hold yet."""
     cleaned = recipe_for(table_name)(raw_batch).select(*stored.columns)
-    return cleaned.subtract(stored)
+    # Only stored rows with a key of the batch can equal one of its rows.
+    key = KEYS[table_name]
+    keys = cleaned.select(F.col(key).alias("batch_key")).distinct()
+    return cleaned.subtract(stored.join(keys, F.col(key).eqNullSafe(F.col("batch_key")), "left_semi"))
 
 
 def affected_accounts(silver: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct ``customer_id`` whose mart rows the batch can change.
 
-    ``silver`` holds the silver tables after the batch; ``batch`` the raw
-    batch rows per table (absent tables hold no rows).
+    ``silver`` holds the silver tables after the batch; ``batch`` the new
+    rows per table, raw or cleaned (absent tables hold no rows).
     """
     orders = silver["shop_orders"].select("order_id", "customer_id")
     touched_orders = [batch[t].select("order_id") for t in ("shop_orders", "order_lines", "order_payments")
@@ -108,15 +113,20 @@ def apply_batch(store: TableStore, batch: Mapping[str, DataFrame], as_of=None) -
     with ThreadPoolExecutor(max_workers=len(MART_SOURCES)) as pool:
         results = dict(zip(MART_SOURCES, pool.map(updated, MART_SOURCES)))
     silver = {name: df for name, (df, _) in results.items()}
-    sources = mart_sources(store)
-    if store.built_from("dw_gold", MART_TABLE) == sources:
+    sources = mart_sources(store, as_of)
+    known = store.built_from("dw_gold", MART_TABLE) or []
+    if known == sources:
         # The mart was built from exactly these silver versions (nothing new was
         # appended and no earlier run stopped between its appends and the mart),
         # so no mart row can change: leave every table as it is.
         return store.read("dw_gold", MART_TABLE)
-    accounts = affected_accounts(silver, batch)
+    versions = dict(line.split("=", 1) for line in known)
+    accounts = affected_accounts(silver, {name: store.read_since("dw_silver", name, versions.get(name))
+                                          for name in MART_SOURCES})
     old_mart = store.read("dw_gold", MART_TABLE)
-    kept = old_mart.join(accounts, "customer_id", "left_anti").select(*MART_COLUMNS)
+    recency = calendar_days_between(F.col("data_ultima_compra"), as_of_column(as_of))
+    kept = (old_mart.join(accounts, "customer_id", "left_anti")
+            .withColumn("dias_desde_ultima_compra", recency).select(*MART_COLUMNS))
     recomputed = mart_for_accounts(silver, accounts, as_of).select(*MART_COLUMNS)
     return store.replace("dw_gold", MART_TABLE, kept.unionByName(recomputed), built_from=sources)
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.plans.mart import customer_sales_mart
+from lakemart.plans.mart import as_of_column, customer_sales_mart
 from lakemart.plans.silver import RECIPES, SilverTables, recipe_for
 from lakemart.sources.store import TableStore
 
@@ -91,12 +91,13 @@ def gold_refresh(store: TableStore, as_of=None) -> DataFrame:
     mart = customer_sales_mart(silver.table("shoppers"), silver.table("shop_orders"),
                                silver.table("order_lines"), silver.table("catalog_products"),
                                silver.table("order_payments"), as_of)
-    return store.replace("dw_gold", MART_TABLE, mart, built_from=mart_sources(store))
+    return store.replace("dw_gold", MART_TABLE, mart, built_from=mart_sources(store, as_of))
 
 
-def mart_sources(store: TableStore) -> list[str]:
-    """``table=version`` of the current silver tables the mart is computed from."""
-    return [f"{name}={store.version_of('dw_silver', name)}" for name in MART_SOURCE_TABLES]
+def mart_sources(store: TableStore, as_of=None) -> list[str]:
+    """What a mart built now is computed from: ``table=version`` of the silver tables, and the reference date."""
+    versions = [f"{name}={store.version_of('dw_silver', name)}" for name in MART_SOURCE_TABLES]
+    return [*versions, f"as_of={store.spark.range(1).select(as_of_column(as_of)).head()[0]}"]
 
 
 def materialize_query(store: TableStore, query: DataFrame, name: str) -> DataFrame:
@@ -120,6 +121,9 @@ def warehouse_refresh(store: TableStore, landing_dir: str, as_of=None, parallel_
         bronze_names = bronze_ingest(store, landing_dir)
     except Exception as exc:
         raise RefreshError(f"bronze ingest failed: {exc}") from exc
+    missing = sorted(set(MART_SOURCE_TABLES) - set(bronze_names))
+    if missing:
+        raise RefreshError(f"the landing folder has no export for {missing}, which the mart is built from")
     bronze = store.layer_source("dw_bronze")
     silver_names = silver_layer_refresh(store, bronze, [n for n in RECIPES if n in bronze_names],
                                         parallel_tables=parallel_tables)

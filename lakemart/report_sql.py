@@ -2,10 +2,8 @@
 
 Each constant is one DuckDB query over the raw tables, registered as views
 under their raw names (``shoppers``, ``shop_orders``, ...). They restate the
-definitions directly and naively - the mart follows its original
-four-CTE formulation, items x payments included - so that comparing them
-with the Spark plans (which pre-aggregate, merge scans and rank with
-aggregates) checks the optimisations.
+definitions directly and naively, so that comparing them with the Spark plans (which
+pre-aggregate, merge scans and rank with aggregates) checks the optimisations.
 
 DuckDB has no NFKD function. ``strip_accents`` equals NFD folding over the
 whole Latin range (U+0000-U+024F) except for the 32 characters with a
@@ -235,71 +233,6 @@ CUSTOMER_LOCATIONS = with_ctes("""SELECT c.*, z.lat, z.lng FROM silver_customers
     SELECT zip, arg_min(lat, geolocation_zip_code_prefix) AS lat, arg_min(lng, geolocation_zip_code_prefix) AS lng
     FROM centroids GROUP BY zip) z ON c.customer_zip_code_prefix = z.zip""", centroids=_CENTROIDS)
 
-# -- gold: the mart as originally formulated -----------------------------------------------
-_TOTALS = f"""SELECT o.customer_id, count(DISTINCT o.order_id) AS total_pedidos,
-    CAST(sum({money('p.payment_value')}) AS DOUBLE) AS total_gasto
-FROM silver_orders o JOIN silver_payments p ON o.order_id = p.order_id GROUP BY o.customer_id"""
-_RECENCY = f"""SELECT customer_id, min(order_purchase_timestamp) AS data_primeira_compra,
-    max(order_purchase_timestamp) AS data_ultima_compra,
-    CAST({AS_OF} - CAST(max(order_purchase_timestamp) AS DATE) AS BIGINT) AS dias_desde_ultima_compra
-FROM silver_orders GROUP BY customer_id"""
-_DELIVERY = f"""SELECT customer_id,
-    avg({days('order_purchase_timestamp', 'order_delivered_customer_date')}) AS avg_delivery_time
-FROM silver_orders WHERE delivered = 1 GROUP BY customer_id"""
-_CATEGORY_SPEND = f"""SELECT o.customer_id, pr.product_category_name,
-    CAST(sum({money('p.payment_value')}) AS DOUBLE) AS valor_total
-FROM silver_order_items i
-JOIN silver_orders o ON i.order_id = o.order_id
-JOIN silver_products pr ON i.product_id = pr.product_id
-JOIN silver_payments p ON i.order_id = p.order_id
-GROUP BY o.customer_id, pr.product_category_name"""
-_CATEGORIES = """SELECT customer_id, product_category_name, max(valor_total) AS valor_total
-FROM category_spend GROUP BY customer_id, product_category_name"""
-_MART = """SELECT c.customer_unique_id, c.customer_id, c.customer_state AS estado_cliente,
-    c.customer_city AS cidade_cliente, t.total_pedidos, t.total_gasto, r.data_primeira_compra,
-    r.data_ultima_compra, r.dias_desde_ultima_compra, d.avg_delivery_time,
-    k.product_category_name AS categoria_mais_comprada
-FROM silver_customers c
-JOIN totals t ON c.customer_id = t.customer_id
-JOIN recency r ON c.customer_id = r.customer_id
-LEFT JOIN delivery d ON c.customer_id = d.customer_id
-JOIN categories k ON c.customer_id = k.customer_id"""
-_MART_CTES = dict(totals=_TOTALS, recency=_RECENCY, delivery=_DELIVERY, category_spend=_CATEGORY_SPEND,
-                  categories=_CATEGORIES, mart=_MART)
-
-CUSTOMER_TOTALS = with_ctes(_TOTALS)
-PURCHASE_RECENCY = with_ctes(_RECENCY)
-AVG_DELIVERY_DAYS = with_ctes(_DELIVERY)
-CATEGORY_SPEND = with_ctes(_CATEGORY_SPEND)
-CUSTOMER_CATEGORIES = with_ctes(_CATEGORIES, category_spend=_CATEGORY_SPEND)
-CUSTOMER_SALES_MART = with_ctes("SELECT * FROM mart", **_MART_CTES)
-
-TOP_SPENDERS = with_ctes("""SELECT customer_unique_id, total_gasto, categoria_mais_comprada FROM mart
-WHERE estado_cliente = 'SP'
-ORDER BY total_gasto DESC NULLS FIRST, customer_unique_id ASC, categoria_mais_comprada ASC NULLS LAST
-LIMIT 10""", **_MART_CTES)
-
-TOP_SPENDERS_BY_STATE = with_ctes("""SELECT estado_cliente, CAST(position AS INTEGER) AS position,
-    customer_unique_id, total_gasto, categoria_mais_comprada
-FROM (SELECT *, row_number() OVER (PARTITION BY estado_cliente ORDER BY total_gasto DESC NULLS FIRST,
-        customer_unique_id ASC, categoria_mais_comprada ASC NULLS LAST) AS position
-      FROM mart WHERE estado_cliente IS NOT NULL)
-WHERE position <= 10""", **_MART_CTES)
-
-STATE_SUMMARY = with_ctes(f"""SELECT m.estado_cliente, m.mart_rows, m.accounts, m.persons, s.total_spend
-FROM (SELECT estado_cliente, count(*) AS mart_rows, count(DISTINCT customer_id) AS accounts,
-             count(DISTINCT customer_unique_id) AS persons FROM mart GROUP BY estado_cliente) m
-JOIN (SELECT estado_cliente, CAST(sum({money('total_gasto')}) AS DOUBLE) AS total_spend
-      FROM (SELECT DISTINCT estado_cliente, customer_id, total_gasto FROM mart) GROUP BY estado_cliente) s
-  ON m.estado_cliente IS NOT DISTINCT FROM s.estado_cliente""", **_MART_CTES)
-
-MART_TOP_CATEGORY = with_ctes(f"""SELECT m.* FROM mart m JOIN (
-    SELECT customer_id, product_category_name FROM (
-        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {money('valor_total')} DESC NULLS LAST,
-            product_category_name ASC NULLS LAST) AS rn FROM category_spend) WHERE rn = 1) k
-  ON m.customer_id = k.customer_id AND m.categoria_mais_comprada IS NOT DISTINCT FROM k.product_category_name""",
-                              **_MART_CTES)
-
 # -- allocated spend and preferences -----------------------------------------------------------
 _SHARES = f"""SELECT oc.customer_id, e.product_category_name,
     sum((pd.paid_cents * 10000 - (((pd.paid_cents * 10000) % n.n) + n.n) % n.n) // n.n) AS micros
@@ -332,7 +265,7 @@ _PROFILE = f"""SELECT p.customer_unique_id, h.customer_state AS estado_cliente,
     t.total_pedidos, t.total_gasto, dt.data_primeira_compra, dt.data_ultima_compra,
     CAST({AS_OF} - CAST(dt.data_ultima_compra AS DATE) AS BIGINT) AS dias_desde_ultima_compra,
     dl.avg_delivery_time, f.product_category_name AS categoria_mais_comprada
-FROM (SELECT DISTINCT customer_unique_id FROM accounts WHERE customer_id IN (SELECT customer_id FROM mart)) p
+FROM (SELECT DISTINCT customer_unique_id FROM accounts WHERE customer_id IN (SELECT customer_id FROM buyers)) p
 LEFT JOIN (SELECT customer_unique_id, customer_state, customer_city FROM (
         SELECT c.*, row_number() OVER (PARTITION BY c.customer_unique_id
             ORDER BY c.customer_state ASC NULLS LAST, c.customer_city ASC NULLS LAST) AS rn
@@ -368,7 +301,10 @@ LEFT JOIN (SELECT customer_unique_id, product_category_name FROM (
                      FROM shares s JOIN accounts a ON s.customer_id = a.customer_id
                      GROUP BY a.customer_unique_id, s.product_category_name))
            WHERE rn = 1) f ON p.customer_unique_id = f.customer_unique_id"""
-_PROFILE_CTES = dict(_MART_CTES, shares=_SHARES,
+# Accounts with a paid order that holds a known product.
+_BUYERS = """SELECT DISTINCT customer_id FROM silver_orders WHERE order_id IN (SELECT order_id FROM silver_payments)
+  AND order_id IN (SELECT order_id FROM silver_order_items WHERE product_id IN (SELECT product_id FROM silver_products))"""
+_PROFILE_CTES = dict(buyers=_BUYERS, shares=_SHARES,
                      accounts="SELECT DISTINCT customer_unique_id, customer_id FROM silver_customers",
                      profile=_PROFILE)
 
@@ -406,41 +342,6 @@ BRONZE_SUMMARY = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (DESCRIBE {raw})) AS column_count"
     for raw in RAW_OF_SILVER.values())
 
-# The CSV round trip of the raw load turns empty text and the missing-value
-# spellings into NULL before the silver recipes run.
-_MISSING = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
-            "#N/A", "#N/A N/A", "#NA", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN")
-_MISSING_LIST = ", ".join(_lit(t) for t in _MISSING)
-_BRONZE = {raw: f"""SELECT * REPLACE ({{cols}}) FROM {raw}""" for raw in RAW_OF_SILVER.values()}
-_TEXT_COLUMNS = {
-    "shoppers": ["customer_id", "customer_unique_id", "customer_city", "customer_state"],
-    "shop_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-                    "order_delivered_carrier_date", "order_delivered_customer_date",
-                    "order_estimated_delivery_date"],
-    "order_lines": ["order_id", "product_id", "seller_id", "shipping_limit_date"],
-    "order_payments": ["order_id", "payment_type"],
-    "order_reviews": ["review_id", "order_id", "review_comment_title", "review_comment_message",
-                      "review_creation_date", "review_answer_timestamp"],
-    "catalog_products": ["product_id", "product_category_name"],
-    "merchants": ["seller_id", "seller_city", "seller_state"],
-    "zip_geo": ["geolocation_city", "geolocation_state"],
-    "category_names": ["product_category_name", "product_category_name_english"],
-}
-_BRONZE_CTES = {
-    f"bronze_{raw}": _BRONZE[raw].format(cols=", ".join(
-        f"CASE WHEN {c} IN ({_MISSING_LIST}) THEN NULL ELSE {c} END AS {c}" for c in cols))
-    for raw, cols in _TEXT_COLUMNS.items()}
-_SILVER_ON_BRONZE = silver_sql({raw: f"bronze_{raw}" for raw in _TEXT_COLUMNS})
-_ON_BRONZE = dict(_BRONZE_CTES, **_SILVER_ON_BRONZE)
-_MART_ON_BRONZE = dict(_ON_BRONZE, **_MART_CTES)
-
-WAREHOUSE_REFRESH = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in _MART_ON_BRONZE.items()) + "\n" + (
-    "\nUNION ALL\n".join(
-        [f"SELECT 'bronze' AS layer, '{raw}' AS table_name, (SELECT count(*) FROM {raw}) AS row_count"
-         for raw in RAW_OF_SILVER.values()]
-        + [f"SELECT 'silver', '{raw}', (SELECT count(*) FROM {silver})" for silver, raw in RAW_OF_SILVER.items()]
-        + ["SELECT 'gold', 'dm_vendas_clientes', (SELECT count(*) FROM mart)"]))
-
 # -- sales reports -------------------------------------------------------------------------
 MONTHLY_SALES = with_ctes(f"""SELECT m.purchase_month, m.orders, m.paid_orders,
     CAST(coalesce(b.buying_accounts, 0) AS BIGINT) AS buying_accounts,

@@ -215,6 +215,14 @@ class TableStore:
         log.info("appended %d rows to %s.%s as %s", added, layer, name, version)
         return self.read(layer, name), added
 
+    def read_since(self, layer: str, name: str, version: str | None) -> DataFrame:
+        """The rows appended after ``version``; the whole table if that is not among its parts."""
+        parts = self.current_parts(layer, name)
+        names = [part.rsplit("/", 1)[-1] for part in parts]
+        if version in names:
+            parts = parts[names.index(version) + 1:]
+        return self.spark.read.parquet(*parts) if parts else self.read(layer, name).limit(0)
+
     def layer_source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)
 

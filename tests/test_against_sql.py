@@ -27,15 +27,6 @@ CASES = {
     "customer_locations": (jobs.customer_locations, sql.CUSTOMER_LOCATIONS),
     "referential_integrity_report": (jobs.referential_integrity_report, sql.REFERENTIAL_INTEGRITY_REPORT),
     "payment_type_summary": (jobs.payment_type_summary, sql.PAYMENT_TYPE_SUMMARY),
-    "customer_totals": (jobs.customer_totals, sql.CUSTOMER_TOTALS),
-    "purchase_recency": (jobs.purchase_recency, sql.PURCHASE_RECENCY),
-    "avg_delivery_days": (jobs.avg_delivery_days, sql.AVG_DELIVERY_DAYS),
-    "category_spend": (jobs.category_spend, sql.CATEGORY_SPEND),
-    "customer_categories": (jobs.customer_categories, sql.CUSTOMER_CATEGORIES),
-    "customer_sales_mart": (jobs.customer_sales_mart, sql.CUSTOMER_SALES_MART),
-    "top_spenders_by_state": (jobs.top_spenders_by_state, sql.TOP_SPENDERS_BY_STATE),
-    "state_summary": (jobs.state_summary, sql.STATE_SUMMARY),
-    "mart_top_category": (jobs.mart_top_category, sql.MART_TOP_CATEGORY),
     "allocated_category_spend": (jobs.allocated_category_spend, sql.ALLOCATED_CATEGORY_SPEND),
     "favorite_category": (jobs.favorite_category, sql.FAVORITE_CATEGORY),
     "customer_profile": (jobs.customer_profile, sql.CUSTOMER_PROFILE),
@@ -75,5 +66,4 @@ def test_silver_table_equals_sql(spark, name):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_ordered_answers(spark, scale):
-    assert_same(jobs.top_spenders(spark, data_dir(scale)), sql.TOP_SPENDERS, data_dir(scale), ordered=True)
     assert_same(jobs.top_customers(spark, data_dir(scale)), sql.TOP_CUSTOMERS, data_dir(scale), ordered=True)

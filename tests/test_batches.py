@@ -121,6 +121,30 @@ def test_rerun_after_a_stop_between_silver_and_mart_finishes_the_mart(spark, scr
     assert rows(out) == sorted(golden.EXPECTED_MART, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def test_next_batch_catches_up_on_one_that_stopped_before_the_mart(spark, scratch, split_batches):
+    first, second = split_batches
+    store = TableStore(spark, scratch)
+    store.create_layers()
+    refresh.silver_layer_refresh(store, Source(first), incremental.MART_SOURCES)
+    refresh.gold_refresh(store, golden.AS_OF)
+    for name, raw in second.items():
+        store.append("dw_silver", name, incremental.new_silver_rows(store.read("dw_silver", name), raw, name))
+    out = incremental.apply_batch(store, {"shop_orders": first["shop_orders"].limit(1)}, golden.AS_OF)
+    assert rows(out) == sorted(golden.EXPECTED_MART, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_later_reference_date_moves_every_account(spark, scratch, split_batches):
+    first, second = split_batches
+    store = TableStore(spark, scratch)
+    store.create_layers()
+    refresh.silver_layer_refresh(store, Source(first), incremental.MART_SOURCES)
+    refresh.gold_refresh(store, golden.AS_OF)
+    out = rows(incremental.apply_batch(store, second, "2030-01-01").select(*mart.MART_COLUMNS))
+    assert out == rows(refresh.gold_refresh(store, "2030-01-01").select(*mart.MART_COLUMNS))
+    same_rows = rows(incremental.apply_batch(store, {}, "2030-01-02"))
+    assert same_rows == rows(refresh.gold_refresh(store, "2030-01-02"))
+
+
 def test_batch_of_unknown_table_is_rejected(spark, scratch, split_batches):
     first, _ = split_batches
     with pytest.raises(ValueError):

@@ -160,3 +160,17 @@ def test_command_line_refresh_then_question(spark, scratch, capsys):
     assert cli.main(["gold", "--warehouse", warehouse, "--as-of", golden.AS_OF], spark) == 0
     again = TableStore(spark, warehouse).read("dw_gold", refresh.MART_TABLE).select(*mart.MART_COLUMNS)
     assert sorted((tuple(r) for r in again.collect()), key=_sort_key) == sorted(golden.EXPECTED_MART, key=_sort_key)
+
+
+def test_line_ends_long_fields_and_dotted_names_read_alike_from_every_container(spark, scratch):
+    text = 'a.b,score\r\n"x, ""y""",1\r\n' + "z" * 200_000 + ",2\r\n"
+    with open(f"{scratch}/plain.csv", "w", newline="") as out:
+        out.write(text)
+    with gzip.open(f"{scratch}/packed.csv.gz", "wt", newline="") as out:
+        out.write(text)
+    with zipfile.ZipFile(f"{scratch}/packed.zip", "w") as archive:
+        archive.writestr("plain.csv", text)
+    for name in ("plain.csv", "packed.csv.gz", "packed.zip"):
+        found = lcsv.read_export_text(spark, f"{scratch}/{name}")
+        assert found.columns == ["a.b", "score"], name
+        assert sorted(map(tuple, found.collect())) == [('x, "y"', "1"), ("z" * 200_000, "2")], name

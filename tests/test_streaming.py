@@ -3,12 +3,14 @@
 All orders and payments here are made up for the tests.
 """
 
+import time
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lakemart.streaming.sources import read_parquet_stream, start
 from lakemart.plans import mart, silver
 from lakemart.sources.store import TableStore
 from lakemart.streaming import daily_counts, orders, totals
@@ -103,3 +105,17 @@ def test_totals_follow_orders_and_payments_in_any_order(spark, scratch):
                                      "payment_installments long, payment_value double")
     expected = mart.customer_totals(silver.silver_orders(all_orders(spark)), silver.silver_payments(payments))
     assert rows(totals.current_totals(store)) == rows(expected)
+
+
+def test_a_file_dated_months_before_the_others_is_still_read(spark, scratch):
+    for number, age_days in ((1, 0), (2, 200)):
+        folder = f"{scratch}/batch-{number}"
+        spark.range(number, number + 1).coalesce(1).write.parquet(folder)
+        part = next(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet"))
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        os.link(f"{folder}/{part}", f"{scratch}/in/{number}.parquet")
+        then = time.time() - age_days * 86_400
+        os.utime(f"{scratch}/in/{number}.parquet", (then, then))
+        start(read_parquet_stream(spark, f"{scratch}/in", "id long").writeStream.format("parquet"),
+              f"{scratch}/checkpoint", path=f"{scratch}/out").awaitTermination()
+    assert sorted(row["id"] for row in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2]
