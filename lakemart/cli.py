@@ -7,6 +7,10 @@ Subcommands:
 * ``silver-table`` - rebuild one silver table from its bronze table; an
   unknown table name is an error (non-zero exit).
 * ``gold`` - rebuild the customer sales mart from the stored silver tables.
+* ``stage`` - run the bronze, silver or gold stage alone, from what the stage
+  before it has stored.
+* ``sql`` - answer a SQL statement over the stored tables, named such as
+  ``dw_gold.dm_vendas_clientes``.
 * ``top-spenders`` - print the ten biggest-spending mart rows of a state.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -35,6 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     gold = sub.add_parser("gold", help="rebuild the customer sales mart from silver")
     gold.add_argument("--warehouse", required=True)
     gold.add_argument("--as-of", default=None)
+    stage = sub.add_parser("stage", help="run one stage of the refresh alone")
+    stage.add_argument("stage", choices=["bronze", "silver", "gold"])
+    stage.add_argument("--landing", default=None, help="folder of CSV exports, for the bronze stage")
+    stage.add_argument("--warehouse", required=True)
+    stage.add_argument("--as-of", default=None)
+    question = sub.add_parser("sql", help="answer a SQL statement over the stored tables")
+    question.add_argument("statement")
+    question.add_argument("--warehouse", required=True)
     top = sub.add_parser("top-spenders", help="the biggest-spending mart rows of a state")
     top.add_argument("--warehouse", required=True)
     top.add_argument("--state", default="SP")
@@ -46,7 +58,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from lakemart.plans import mart, refresh
     from lakemart.sources.store import TableStore
 
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stage" and args.stage == "bronze" and args.landing is None:
+        parser.error("the bronze stage needs --landing")
     spark = spark or SparkSession.builder.appName(f"lakemart-{args.command}").getOrCreate()
     store = TableStore(spark, args.warehouse)
     if args.command == "refresh":
@@ -58,6 +73,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "gold":
         out = refresh.gold_refresh(store, args.as_of)
         print(f"dw_gold.{refresh.MART_TABLE}: {out.count()} rows")
+    elif args.command == "stage":
+        refresh.stage_refresh(store, args.stage, args.landing, args.as_of)
+        refresh.stored_tables(store).show(100, truncate=False)
+    elif args.command == "sql":
+        store.register_views()
+        spark.sql(args.statement).show(100, truncate=False)
     else:
         mart.top_spenders(store.read("dw_gold", refresh.MART_TABLE), args.state, args.n).show(truncate=False)
     return 0

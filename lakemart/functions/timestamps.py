@@ -14,6 +14,8 @@ session time zone or its daylight-saving rules.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,35 @@ from lakemart.functions.text import strip_whitespace
 
 # Accepted layout: date, or date and time with up to microsecond fraction.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+_LAYOUT_FIELDS = ("YYYY", "MM", "DD", "HH", "SS")
 
 
+def coerce_timestamp(col, layout: str | None = None) -> Column:
+    """Parse exported timestamp text to ``timestamp_ntz``; invalid text gives NULL.
 
-def coerce_timestamp(col) -> Column:
-    """Parse exported timestamp text to ``timestamp_ntz``; invalid text gives NULL."""
+    ``layout`` names another form than ISO, such as ``DD/MM/YYYY HH:MM:SS``:
+    a year, a month and a day, then optionally a time. Only text in that form
+    is read then.
+    """
     text = strip_whitespace(col)
+    if layout is not None:
+        pattern, iso = _layout_pattern(layout)
+        text = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def _layout_pattern(layout: str) -> tuple[str, str]:
+    """The regular expression of a layout, and the replacement that puts its fields into ISO order."""
+    date, clock, time = layout.partition("HH")
+    pieces = re.split("(YYYY|MM|DD)", date) + (re.split("(HH|MM|SS)", clock + time) if clock else [])
+    fields = [piece for piece in pieces if piece in _LAYOUT_FIELDS]
+    if sorted(fields[:3]) != ["DD", "MM", "YYYY"] or fields[3:] not in ([], ["HH", "MM", "SS"]):
+        raise ValueError(f"a date layout needs YYYY, MM and DD, then nothing or HH, MM and SS: {layout!r}")
+    pattern = "".join(rf"(\d{{{len(p)}}})" if p in _LAYOUT_FIELDS else re.escape(p) for p in pieces)
+    year, month, day = (f"${fields.index(name) + 1}" for name in ("YYYY", "MM", "DD"))
+    return f"^{pattern}$", f"{year}-{month}-{day}" + (" $4:$5:$6" if clock else "")
+
+
 def calendar_days_between(start, end) -> Column:
     """Whole calendar days from the date part of ``start`` to that of ``end``.
 

@@ -20,7 +20,7 @@ from lakemart.config import resolve_as_of
 from lakemart.operators import audits, geo, sketches
 from lakemart.operators.cleaning import clean_table as clean_table_op
 from lakemart.operators.cleaning import dedup_rows as dedup_rows_op
-from lakemart.plans import mart, preference, refresh, reports
+from lakemart.plans import analysis, mart, preference, refresh, reports
 from lakemart.plans.silver import RECIPES, SilverTables, StoredSilverTables
 from lakemart.session import new_run_folder
 from lakemart.sources.raw import RawTables, read_raw
@@ -489,3 +489,28 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _silver(spark, data_dir)
     return sales.cohort_retention(s.customers, s.orders)
+
+
+# -- analyses ----------------------------------------------------------------------------
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: whether the payments cover its items and freight."""
+    s = _silver(spark, data_dir)
+    return analysis.payment_reconciliation(s.items, s.payments)
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller state and customer state: shipments, distance, freight and delivery days."""
+    s = _silver(spark, data_dir)
+    return analysis.delivery_lanes(s.items, s.orders, customer_locations(spark, data_dir), s.sellers,
+                                   geo.zip_centroids(s.geolocation))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance."""
+    return analysis.products_bought_together(_silver(spark, data_dir).items)
+
+
+def review_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of review messages and how much they mark low scores."""
+    return analysis.review_complaint_words(_silver(spark, data_dir).reviews)

@@ -34,10 +34,10 @@ def normalize_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: normalize_text(c) for c in present}) if present else df
 
 
-def coerce_timestamp_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def coerce_timestamp_columns(df: DataFrame, columns: Iterable[str], date_layout: str | None = None) -> DataFrame:
     """Replace each listed text column by its parsed ``timestamp_ntz``."""
     present = _present(df, columns, "coerce_timestamp_columns")
-    return df.withColumns({c: coerce_timestamp(c) for c in present}) if present else df
+    return df.withColumns({c: coerce_timestamp(c, date_layout) for c in present}) if present else df
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -51,11 +51,12 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 def clean_table(df: DataFrame, text_columns: Iterable[str] = (),
                 timestamp_columns: Iterable[str] = (),
-                drop_repeats: bool = False) -> DataFrame:
+                drop_repeats: bool = False, date_layout: str | None = None) -> DataFrame:
     """Normalise text columns, parse timestamp columns, then optionally dedup.
 
-    With every step off the input is returned unchanged.
+    With every step off the input is returned unchanged. Timestamps are ISO
+    text unless ``date_layout`` names another form (see ``coerce_timestamp``).
     """
     out = normalize_columns(df, text_columns)
-    out = coerce_timestamp_columns(out, timestamp_columns)
+    out = coerce_timestamp_columns(out, timestamp_columns, date_layout)
     return dedup_rows(out) if drop_repeats else out

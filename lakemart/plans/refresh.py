@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.plans.mart import as_of_column, customer_sales_mart
-from lakemart.plans.silver import RECIPES, SilverTables, recipe_for
-from lakemart.sources.store import TableStore
+from lakemart.plans.silver import RECIPES, SilverTables, recipe_for, silver_orders
+from lakemart.sources.store import LAYERS, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,11 @@ def silver_table_refresh(store: TableStore, bronze, table_name: str) -> DataFram
     return store.replace("dw_silver", table_name, recipe(bronze.table(table_name)))
 
 
+def silver_orders_refresh(store: TableStore, raw_orders: DataFrame, date_layout: str | None = None) -> DataFrame:
+    """Replace the silver orders by an export whose dates may be written in another layout than ISO."""
+    return store.replace("dw_silver", "shop_orders", silver_orders(raw_orders, date_layout))
+
+
 def silver_layer_refresh(store: TableStore, bronze, tables: Iterable[str] = RECIPES,
                          parallel_tables: int = 4) -> list[str]:
     """Rebuild every silver table; a failing recipe fails the run.
@@ -100,6 +105,35 @@ def mart_sources(store: TableStore, as_of=None) -> list[str]:
     return [*versions, f"as_of={store.spark.range(1).select(as_of_column(as_of)).head()[0]}"]
 
 
+def stage_refresh(store: TableStore, stage: str, landing_dir: str | None = None, as_of=None) -> None:
+    """Run one stage, ``bronze``, ``silver`` or ``gold``, from what the stage before it has stored.
+
+    A table that the stage needs and does not find raises before anything is written.
+    """
+    needs = {"bronze": (None, ()), "silver": ("dw_bronze", RECIPES), "gold": ("dw_silver", MART_SOURCE_TABLES)}
+    if stage not in needs:
+        raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(needs)}")
+    layer, tables = needs[stage]
+    missing = [name for name in tables if not store.exists(layer, name)]
+    if missing:
+        raise RefreshError(f"the {stage} stage needs tables that {layer} does not hold: {', '.join(missing)}")
+    store.create_layers()
+    if stage == "bronze":
+        from lakemart.sources.landing import bronze_ingest
+
+        bronze_ingest(store, landing_dir)
+    elif stage == "silver":
+        silver_layer_refresh(store, store.layer_source("dw_bronze"))
+    else:
+        gold_refresh(store, as_of)
+
+
+def stored_tables(store: TableStore) -> DataFrame:
+    """``(layer, table_name, row_count)`` of every table of the store."""
+    counts = stored_row_counts(store, [(layer, name) for layer in LAYERS for name in store.tables(layer)])
+    return counts.withColumn("layer", F.regexp_replace("layer", "^dw_", ""))
+
+
 def materialize_query(store: TableStore, query: DataFrame, name: str) -> DataFrame:
     """Store the result of a query over silver tables as a gold table."""
     return store.replace("dw_gold", name, query)

@@ -35,7 +35,7 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     return clean_table(padded, text_columns=["customer_city"], drop_repeats=True)
 
 
-def silver_orders(raw: DataFrame) -> DataFrame:
+def silver_orders(raw: DataFrame, date_layout: str | None = None) -> DataFrame:
     """Flag delivery, parse the five dates, normalise status, drop repeated rows.
 
     The flag is set from the raw delivery text before any parsing, so a
@@ -43,7 +43,7 @@ def silver_orders(raw: DataFrame) -> DataFrame:
     """
     flagged = raw.withColumn("delivered", delivered_flag("order_delivered_customer_date"))
     return clean_table(flagged, text_columns=["order_status"],
-                       timestamp_columns=ORDER_TIMESTAMPS, drop_repeats=True)
+                       timestamp_columns=ORDER_TIMESTAMPS, drop_repeats=True, date_layout=date_layout)
 
 
 def silver_order_items(raw: DataFrame) -> DataFrame:

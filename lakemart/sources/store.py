@@ -223,6 +223,19 @@ class TableStore:
             parts = parts[names.index(version) + 1:]
         return self.spark.read.parquet(*parts) if parts else self.read(layer, name).limit(0)
 
+    def register_views(self) -> None:
+        """Make the newest version of every stored table known to SQL as ``layer.name``.
+
+        The layers become databases of the session's catalog and the tables
+        views in them, so any SQL statement can name them. Call it again after
+        tables were replaced.
+        """
+        for layer in LAYERS:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for name in self.tables(layer):
+                parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in self.current_parts(layer, name))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS {parts}")
+
     def layer_source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)
 
