@@ -3,7 +3,8 @@
 The tokenizers used here never merge a visible character with the white space
 after it, or a letter or digit with the full stop or comma after it, so a text's
 ids are those of its pieces cut at such breaks. Pieces repeat far more often
-than texts do: each worker encodes a new piece once and looks the others up.
+than texts do: each worker encodes a new piece once and looks the others up. New
+pieces are encoded many at a time, as one text with a mark after each.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?=[ \n.,])(?:(?<=[^\W_])|(?<=\S)(?=[ \n]))")
+_MARK = "\n\x01"  # white space and a control character: no token reaches across it
 _KNOWN_PIECES = 900_000
+_PIECES_AT_ONCE = 1000
 _TEXTS_AT_ONCE = 200
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -34,6 +37,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        *self.mark_start, self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -44,14 +48,28 @@ class Encoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode pieces not known yet. Only those that begin with white space can follow a mark."""
+        joined = [piece for piece in new if piece.startswith((" ", "\n")) and _MARK[-1] not in piece]
+        groups = [joined[first:first + _PIECES_AT_ONCE] for first in range(0, len(joined), _PIECES_AT_ONCE)]
+        marked = [_MARK.join([*group, ""]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            marks, data = np.flatnonzero(ids == self.mark), ids.tobytes()
+            starts = 4 * np.append(0, marks[:-1] + 1)
+            ends = 4 * (marks - len(self.mark_start))
+            for piece, start, end in zip(group, starts.tolist(), ends.tolist(), strict=True):
+                self.known[piece] = data[start:end]
+        single = list(new.difference(joined))
+        for piece, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text (none for a null), as unsigned 32-bit integers."""
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             cut = [_CUT.split(text or "") for text in texts[first:first + _TEXTS_AT_ONCE]]
             if len(self.known) > _KNOWN_PIECES:
                 self.known.clear()
-            new = list(set().union(*cut).difference(self.known))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self._learn(set().union(*cut).difference(self.known))
             for pieces in cut:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")

@@ -16,7 +16,7 @@ from lakemart.llm.tokens import Encoder, tokenizer_definition
 from tests.llm.test_text_operators import ODD, SCHEMA, made_up_corpus
 
 ODD_TEXTS = ["a  b", "a \n b ", "\n\n x", "x\t y z\xa0 w", "don't 'll 12 !!\x1c! a", "<|endoftext|> q", "", " ",
-             "a_.b, .c ,, 1.2 é. x́,b", None]
+             "a_.b, .c ,, 1.2 é. x́,b", "a \x01 b\n\x01\n", None]
 
 
 @pytest.fixture(scope="module")
