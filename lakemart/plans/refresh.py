@@ -79,12 +79,14 @@ def silver_layer_refresh(store: TableStore, bronze, tables: Iterable[str] = RECI
             except Exception as exc:
                 raise RefreshError(f"silver recipe for {name!r} failed: {exc}") from exc
         return names
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         futures = {name: pool.submit(silver_table_refresh, store, bronze, name) for name in names}
+        wait(futures.values(), return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)  # after a failure, tables not begun yet are left alone
     for name in names:
-        exc = futures[name].exception()
+        exc = None if futures[name].cancelled() else futures[name].exception()
         if exc is not None:
             raise RefreshError(f"silver recipe for {name!r} failed: {exc}") from exc
     return names

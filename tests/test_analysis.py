@@ -103,3 +103,16 @@ def test_stages_run_alone_and_sql_names_their_tables(spark, scratch, capsys):
     assert str(2 * raw.table("category_names").count()) in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["stage", "copper", "--warehouse", scratch], spark)
+
+
+def test_a_failed_table_stops_those_not_begun(spark, scratch):
+    class Broken(RawTables):
+        def table(self, name):
+            if name == "shoppers":
+                raise OSError("unreadable")
+            return super().table(name)
+
+    store = TableStore(spark, scratch)
+    with pytest.raises(refresh.RefreshError, match="shoppers"):
+        refresh.silver_layer_refresh(store, Broken(spark, data_dir("sf0.001")), parallel_tables=2)
+    assert not store.exists("dw_silver", "category_names")
