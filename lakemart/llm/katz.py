@@ -1,16 +1,19 @@
 """Katz backoff language model over corpora of any size.
 
-A word's probability after another is its Good-Turing discounted count; words
-never seen there share the mass this frees, in proportion to their discounted
-frequency alone, with a backoff weight that makes the probabilities add up to
-one exactly. Words outside the training texts form one class of unknown words.
+A word's probability after two others is its Good-Turing discounted count;
+words never seen there share the mass this frees, in proportion to their
+probability after the nearer word alone, and so on down to single words, with
+backoff weights that make the probabilities add up to one exactly. Words outside
+the training texts form one class of unknown words. Contexts end with the text:
+its first word follows the end mark alone.
 
 Texts are kept as blocks of a few million tokens. Every block asks for the
-counts of its different words, then of its different word pairs. Requests
-travel as compressed arrays to the partition that holds the n-grams' table, are
-counted and answered there, and the answers return to the block. An n-gram
-costs one entry per block, however common it is, and the pairs after a very
-common word are spread over several partitions.
+counts of its different words, then of its word pairs, then of its triples.
+Requests travel as compressed arrays to the partition that holds the n-grams'
+table, are counted and answered there, and the answers return to the block. An
+n-gram costs one entry per block, however common it is, and the n-grams after a
+very common context are spread over several partitions. Triples that begin with
+a pair no other block has are counted in their block.
 """
 
 from __future__ import annotations
@@ -96,23 +99,54 @@ class Words:
     discounts: Discounts
     freed: float
 
+    @property
+    def whole(self) -> int:
+        """Occurrences that the probabilities are shares of."""
+        return self.tokens + (not self.freed)
+
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words with the given counts; 0 stands for the class of unknown words."""
-        mass = self.freed or 1.0
-        return np.where(counts > 0, self.discounts(counts), mass) / (self.tokens + (not self.freed))
+        return np.where(counts > 0, self.discounts(counts), self.freed or 1.0) / self.whole
+
+
+def _summary(contexts: np.ndarray, counts: np.ndarray, shorter: np.ndarray, size: int) -> np.ndarray:
+    """What backoff needs to know of each context's n-grams, in whole numbers.
+
+    How many occur 1 to DISCOUNTED times, how many do so without their first
+    word (``shorter``), and the sum of the higher ones of these shorter counts.
+    """
+    seen = counts > 0
+    contexts, counts, shorter = contexts[seen], counts[seen], shorter[seen]
+    columns = []
+    for values in (counts, shorter):
+        low = values <= DISCOUNTED
+        columns.append(np.bincount(contexts[low] * DISCOUNTED + values[low] - 1, minlength=size * DISCOUNTED)
+                       .reshape(size, DISCOUNTED))
+    high = np.bincount(contexts[~low], shorter[~low], minlength=size).astype(np.int64)
+    return np.column_stack((*columns, high))
+
+
+def _backoff(counts: np.ndarray, freed: np.ndarray, covered: np.ndarray,
+             shorter_whole: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, the occurrences its probabilities are shares of, and its backoff weight."""
+    bump = (freed == 0) & (counts > 0)  # nothing was discounted: one more occurrence is set aside
+    whole = counts + bump
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return whole, np.where(counts > 0, (freed + bump) / whole / (1 - covered / shorter_whole), 1.0)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: ids, training flags, text lengths, distinct word hashes and the words' places there."""
+    """Blocks of texts: ids, distinct word hashes, training flags, text lengths and the words' places there."""
     number, docs, training, texts, size = TaskContext.get().partitionId() << 32, [], [], [], 0
 
     def block() -> pa.RecordBatch:
         words, tokens = _numbered(np.concatenate(texts))
         lengths = np.array([len(text) for text in texts])
-        content = _pack(np.array(training, np.int64), lengths, words, tokens)
+        content = _pack(np.array(training, np.int64), lengths, np.searchsorted(words, [END]), tokens)
         return pa.record_batch([pa.array([number], pa.int64()), pa.array([size], pa.int64()),
-                                pa.array([docs], pa.list_(pa.int64())), pa.array([content], pa.binary())],
-                               ["block", "tokens", "docs", "content"])
+                                pa.array([docs], pa.list_(pa.int64())), pa.array([content], pa.binary()),
+                                pa.array([_pack(words)], pa.binary())],
+                               ["block", "tokens", "docs", "content", "words"])
 
     for batch in batches:
         for doc, text, learn in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -142,7 +176,8 @@ def _slices(tables: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
 def _ask_words(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            training, lengths, words, tokens = _unpack(row["content"])
+            training, lengths, _, tokens = _unpack(row["content"])
+            words, = _unpack(row["words"])
             counts = np.bincount(tokens[np.repeat(training, lengths) == 1], minlength=len(words))
             yield from _requests([(table, row["block"], _pack(words[part], counts[part])) for table, part
                                   in _slices(_word_table(words, tables), tables)]).to_batches()
@@ -181,47 +216,129 @@ def _count_words(tables: int):
     return count
 
 
-class _Pairs:
-    """The distinct pairs of known neighbouring words in a block, in the order in which tables hold them."""
+class _Grams:
+    """The n-grams that a block asks for, in the order in which tables hold them.
 
-    def __init__(self, content: bytes, word_answers: list[bytes], words: Words, tables: int):
-        self.training, self.lengths, hashes, self.tokens = _unpack(content)
-        answers = [_unpack(answer) for answer in word_answers]
-        self.counts, numbers = (np.concatenate(column) for column in zip(*answers))
-        end = int(np.searchsorted(hashes, END))
-        self.before = np.concatenate(([end], self.tokens[:-1]))
-        known = (self.counts[self.before] > 0) & (self.counts[self.tokens] > 0)
-        size = len(hashes)
-        keys, self.places = _numbered((self.before * size + self.tokens)[known])
-        self.known = np.flatnonzero(known)
-        contexts, followers = np.divmod(keys, size)
+    ``contexts`` and ``followers`` are the n-grams' parts as places in the arrays
+    of ``numbers`` and ``follower_numbers``. ``wanted`` marks the contexts to hear of.
+    """
+
+    def __init__(self, contexts: np.ndarray, followers: np.ndarray, shorter: np.ndarray, seen: np.ndarray,
+                 wanted: np.ndarray, numbers: np.ndarray, spots: np.ndarray, counts: np.ndarray,
+                 follower_numbers: np.ndarray, tokens: int, tables: int):
         # A common context is spread over tables by its followers; each of them hears of the context.
-        spread = np.minimum(tables, 1 + self.counts * 4 * tables // max(1, words.tokens))
-        common = np.flatnonzero((spread > 1) & (np.bincount(contexts, minlength=size) > 0))
-        extra = np.repeat(common, spread[common])
-        part = np.arange(len(extra)) - np.repeat(np.cumsum(spread[common]) - spread[common], spread[common])
-        spot = lambda x: (mix(numbers[x].astype(np.uint64)) >> np.uint64(8)).astype(np.int64)
-        table = np.concatenate((spot(contexts) + spot(followers) % spread[contexts], spot(extra) + part)) % tables
+        # So does the table of a context that has no n-gram to ask for.
+        spread = np.minimum(tables, 1 + counts * 4 * tables // max(1, tokens))
+        alone = np.flatnonzero(wanted & ((spread > 1) | (np.bincount(contexts, minlength=len(counts)) == 0)))
+        extra = np.repeat(alone, spread[alone])
+        part = np.arange(len(extra)) - np.repeat(np.cumsum(spread[alone]) - spread[alone], spread[alone])
+        part = np.concatenate((_spots(follower_numbers[followers]) % spread[contexts], part))
+        none = np.zeros(len(extra), np.int64)
+        self.size, self.context_count, self.table_count = len(contexts), len(counts), tables
         self.contexts = np.concatenate((contexts, extra))
-        context_numbers = numbers[self.contexts]
-        follower_numbers = np.concatenate((numbers[followers] + 1, np.zeros(len(extra), np.int64)))
-        self.order = np.lexsort((follower_numbers, context_numbers, table))
-        learnt = np.repeat(self.training, self.lengths)[self.known] == 1
-        seen = np.bincount(self.places[learnt], minlength=len(keys) + len(extra))
-        follower_counts = np.concatenate((self.counts[followers], np.zeros(len(extra), np.int64)))
+        table, number = (spots[self.contexts] + part) % tables, numbers[self.contexts]
+        follower = np.concatenate((follower_numbers[followers] + 1, none))
+        self.order = np.lexsort((follower, number, table))
         self.tables = table[self.order]
-        self.columns = [column[self.order] for column in (context_numbers, follower_numbers, follower_counts, seen)]
-
-
-def _ask_pairs(words: Words, tables: int):
-    def ask(key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        requests = []
-        for block, content in zip(blocks.column("block").to_pylist(), blocks.column("content").to_pylist()):
-            pairs = _Pairs(content, _in_order(answers, 1), words, tables)
-            requests += [(table, block, _pack(*(column[part] for column in pairs.columns)))
-                         for table, part in _slices(pairs.tables, tables)]
-        return _requests(requests)
-    return ask
+        # Sorted only when they are sent, to save memory where answers are read.
+        self.columns = lambda: [column[self.order] for column in (
+            number, follower, np.concatenate((shorter, none)), np.concatenate((seen, none)))]
+
+    def requests(self, block: int, counted: list[int]) -> list[tuple[int, int, bytes]]:
+        """One request for each table; the first brings the statistics of n-grams ``counted`` in the block."""
+        rows, columns = [], self.columns()
+        for table, part in list(_slices(self.tables, self.table_count)) or [(0, slice(0, 0))]:
+            number, *others = (column[part] for column in columns)
+            rows.append((table, block, _pack(np.diff(number, prepend=0), *others, np.array(counted, np.int64))))
+            counted = []
+        return rows
+
+    def read(self, answers: list[bytes], discounts: Discounts, shorter: Discounts) -> tuple[np.ndarray, ...]:
+        """The n-grams' counts and numbers (-1: no other block has it), and what discounts free and cover by context."""
+        del self.columns
+        totals, numbers = np.zeros(len(self.order), np.int64), np.full(len(self.order), -1)
+        freed, covered = np.zeros(self.context_count), np.zeros(self.context_count)
+        low = shorter(np.arange(1, DISCOUNTED + 1))
+        for (table, part), answer in zip(_slices(self.tables, self.table_count), answers):
+            found, shared, steps, *columns = _unpack(answer)
+            at = self.order[part]
+            totals[at] = found
+            numbers[at[shared == 1]] = (table << 32) + np.cumsum(steps)
+            own = self.contexts[at]  # in the order of the contexts' numbers
+            own = own[np.append(True, own[1:] != own[:-1])]
+            freed[own] += discounts.freed(np.column_stack(columns[:DISCOUNTED]))
+            covered[own] += np.column_stack(columns[DISCOUNTED:-1]) @ low + columns[-1]
+        return totals[:self.size], numbers[:self.size], freed, covered
+
+
+def _spots(numbers: np.ndarray) -> np.ndarray:
+    return (mix(numbers.astype(np.uint64)) >> np.uint64(8)).astype(np.int64)
+
+
+class _Block:
+    """A block of texts and what it has heard of its n-grams so far."""
+
+    def __init__(self, content: bytes, answers: pa.Table, words: Words, tables: int):
+        self.words, self.table_count = words, tables
+        self.training, self.lengths, end, self.tokens = _unpack(content)
+        self.learnt = np.repeat(self.training, self.lengths) == 1
+        self.counts, self.numbers = (np.concatenate(column) for column
+                                     in zip(*map(_unpack, _in_order(answers, 1))))
+        self.tokens = self.tokens.astype(np.int32)  # as all arrays with a value for each token, to save memory
+        self.before = np.concatenate((end, self.tokens[:-1])).astype(np.int32)
+        size = len(self.counts)
+        known = (self.counts[self.before] > 0) & (self.counts[self.tokens] > 0)
+        keys, places = _numbered(self.before[known].astype(np.int64) * size + self.tokens[known])
+        self.pair = np.full(len(self.tokens), -1, np.int32)
+        self.pair[known] = places
+        contexts, self.followers = np.divmod(keys, size)
+        wanted = np.zeros(size, bool)
+        wanted[self.before] = True
+        self.pairs = _Grams(contexts, self.followers, self.counts[self.followers],
+                            np.bincount(places[self.learnt[known]], minlength=len(keys)), wanted & (self.counts > 0),
+                            self.numbers, _spots(self.numbers), self.counts, self.numbers, words.tokens, tables)
+
+    def hear_pairs(self, answers: pa.Table, discounts: Discounts) -> None:
+        """Take in the pairs' counts and find the triples of seen pairs."""
+        self.pair_counts, numbers, freed, covered = self.pairs.read(
+            _in_order(answers, 2), discounts, self.words.discounts)
+        del self.pairs
+        self.whole, self.backoff = _backoff(self.counts, freed, covered, self.words.whole)
+        size = len(self.pair_counts)
+        self.pair = np.where((self.pair >= 0) & (np.append(self.pair_counts, 0)[self.pair] > 0), self.pair, -1).astype(np.int32)
+        self.context = np.append(np.int32(-1), self.pair[:-1])  # the pair before each token
+        self.context[np.cumsum(self.lengths) - self.lengths] = -1
+        self.full = np.flatnonzero((self.context >= 0) & (self.pair >= 0))
+        keys, places = _numbered(self.context[self.full].astype(np.int64) * size + self.pair[self.full])
+        self.places = places.astype(np.int32)
+        self.triple_contexts, ends = np.divmod(keys, max(1, size))
+        self.triple_counts = np.bincount(self.places[self.learnt[self.full]], minlength=len(keys))
+        self.shorter = self.pair_counts[ends]
+        self.shared = asked = numbers[self.triple_contexts] >= 0
+        wanted = np.zeros(size, bool)
+        wanted[self.context[self.context >= 0]] = True
+        self.triples = _Grams(self.triple_contexts[asked], self.followers[ends[asked]], self.shorter[asked],
+                              self.triple_counts[asked], wanted & (numbers >= 0), numbers, numbers >> 32,
+                              self.pair_counts, self.numbers, self.words.tokens, self.table_count)
+
+    def probabilities(self, answers: pa.Table, pairs: Discounts, triples: Discounts) -> np.ndarray:
+        """Every token's probability in its place."""
+        self.triple_counts[self.shared], _, freed, covered = self.triples.read(_in_order(answers, 3), triples, pairs)
+        del self.triples
+        own = ~self.shared & (self.triple_counts > 0)
+        contexts, counts = self.triple_contexts[own], self.triple_counts[own]
+        freed += np.bincount(contexts, counts - triples(counts), len(freed))
+        covered += np.bincount(contexts, pairs(self.shorter[own]), len(freed))
+        found = self.backoff[self.before] * self.words.probability(self.counts)[self.tokens]
+        hit = self.pair >= 0
+        found[hit] = pairs(self.pair_counts[self.pair[hit]]) / self.whole[self.before[hit]]
+        whole, backoff = _backoff(self.pair_counts, freed, covered, self.whole[self.followers])
+        longer = self.context >= 0
+        found[longer] *= backoff[self.context[longer]]
+        counts = self.triple_counts[self.places]
+        hit = self.full[counts > 0]
+        found[hit] = triples(counts[counts > 0]) / whole[self.context[hit]]
+        return found
 
 
 def _in_order(answers: pa.Table, level: int) -> list[bytes]:
@@ -230,61 +347,58 @@ def _in_order(answers: pa.Table, level: int) -> list[bytes]:
     return [row["content"] for row in sorted(rows, key=lambda row: row["table"]) if row["level"] == level]
 
 
-def _count_pairs(words: Words):
+def _ask_grams(level: int, words: Words, pairs: Discounts | None, tables: int):
+    """Ask for the pairs (level 2) or triples (level 3) of each block."""
+    def ask(key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        requests = []
+        for number, content in zip(blocks.column("block").to_pylist(), blocks.column("content").to_pylist()):
+            block = _Block(content, answers, words, tables)
+            if level == 2:
+                requests += block.pairs.requests(number, [])
+            else:
+                block.hear_pairs(answers, pairs)
+                requests += block.triples.requests(number, _counts_of_counts(block.triple_counts[~block.shared]))
+        return _requests(requests)
+    return ask
+
+
+def _count_grams(level: int):
     def count(key: tuple, requests: pa.Table) -> pa.Table:
         asked = [_unpack(content) for content in requests.column("content").to_pylist()]
-        contexts, followers, follower_counts, counts = (np.concatenate(column) for column in zip(*asked))
+        contexts, followers, shorter, counts = (np.concatenate(column) for column in zip(
+            *((np.cumsum(steps), *others) for steps, *others, _ in asked)))
         known_contexts, context = _numbered(contexts)
         known_followers, follower = _numbered(followers)
-        pairs, places = _numbered(context * len(known_followers) + follower)
-        totals = np.bincount(places, counts).astype(np.int64)
-        first = np.empty(len(pairs), np.int64)
+        grams, places = _numbered(context * len(known_followers) + follower)
+        totals = np.bincount(places, counts, len(grams)).astype(np.int64)
+        first = np.empty(len(grams), np.int64)
         first[places] = np.arange(len(places))
-        owner, low = context[first], (totals > 0) & (totals <= DISCOUNTED)
-        singles = np.bincount(owner[low] * DISCOUNTED + totals[low] - 1, minlength=len(known_contexts) * DISCOUNTED)
-        seen = np.where(totals > 0, words.probability(follower_counts[first]), 0.0)
-        covered = np.bincount(owner, seen, minlength=len(known_contexts))
+        summary = _summary(context[first], totals, shorter[first], len(known_contexts))
+        # Longer n-grams are asked for by the numbers of pairs that several blocks have.
+        shared = (np.bincount(places, minlength=len(grams)) > 1) & (totals > 0) & (level == 2)
+        numbers = np.cumsum(shared)
         contents = []
         for own, its in zip(*(np.split(x, np.cumsum([len(a[0]) for a in asked])[:-1]) for x in (places, context))):
-            its = distinct(its)
-            contents.append(_pack(totals[own], singles.reshape(-1, DISCOUNTED)[its].ravel(), covered[its]))
-        return _answers(2, key[0].as_py(), requests.column("block").to_pylist(), contents, _counts_of_counts(totals))
+            steps = np.diff(numbers[own[shared[own]]], prepend=0)
+            contents.append(_pack(totals[own], shared[own].astype(np.int64), steps, *summary[distinct(its)].T.copy()))
+        stats = np.sum([_counts_of_counts(totals), *(counted for *_, counted in asked if len(counted))], axis=0)
+        return _answers(level, key[0].as_py(), requests.column("block").to_pylist(), contents, stats.tolist())
     return count
 
 
-def _score(words: Words, discounts: Discounts, tables: int):
+def _score(words: Words, pairs: Discounts, triples: Discounts, tables: int):
     def score(key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         results = []
         for docs, content in zip(blocks.column("docs").to_pylist(), blocks.column("content").to_pylist()):
-            pairs = _Pairs(content, _in_order(answers, 1), words, tables)
-            size = len(pairs.counts)
-            totals, covered = np.zeros(len(pairs.order), np.int64), np.zeros(size)
-            singles = np.zeros((size, DISCOUNTED), np.int64)
-            parts = _slices(pairs.tables, tables)
-            for (_, part), answer in zip(parts, _in_order(answers, 2)):
-                found, low, share = _unpack(answer)
-                totals[pairs.order[part]] = found
-                own = pairs.contexts[pairs.order[part]]  # in the order of the contexts' numbers
-                own = own[np.append(True, own[1:] != own[:-1])]
-                singles[own] += low.reshape(-1, DISCOUNTED)
-                covered[own] += share
-            freed = discounts.freed(singles)
-            bump = (freed == 0) & (pairs.counts > 0)  # no pair was discounted: one more occurrence is set aside
-            whole = pairs.counts + bump
-            alone = words.probability(pairs.counts)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                backoff = np.where(pairs.counts > 0, (freed + bump) / whole / (1 - covered), 1.0)
-            probability = backoff[pairs.before] * alone[pairs.tokens]
-            seen = np.zeros(len(pairs.tokens), np.int64)
-            seen[pairs.known] = totals[pairs.places]
-            hit = seen > 0
-            probability[hit] = discounts(seen[hit]) / whole[pairs.before[hit]]
-            counts = pairs.counts[pairs.tokens]
+            block = _Block(content, answers, words, tables)
+            block.hear_pairs(answers, pairs)
+            probability = block.probabilities(answers, pairs, triples)
+            counts = block.counts[block.tokens]
             base = np.log10((counts + 0.5) / (words.tokens + 0.5 * (words.distinct + 1)))
-            starts = np.cumsum(pairs.lengths) - pairs.lengths
+            starts = np.cumsum(block.lengths) - block.lengths
             of_text = lambda values: np.add.reduceat(values, starts)
             results.append(pa.table([
-                pa.array(docs, pa.int64()), pa.array(pairs.training == 0), pa.array(pairs.lengths),
+                pa.array(docs, pa.int64()), pa.array(block.training == 0), pa.array(block.lengths),
                 pa.array(of_text((counts > 0).astype(np.int64))), pa.array(of_text(base)),
                 pa.array(of_text(np.log10(probability)))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]))
@@ -310,22 +424,24 @@ def katz_scores(documents: DataFrame, training: Column) -> DataFrame:
     otherwise every token is unknown.
     """
     texts = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).cast("int").alias("training"))
-    blocks = stored_copy(texts.mapInArrow(_blocks, "block long, tokens long, docs array<long>, content binary"),
-                         "text-blocks")
+    blocks = stored_copy(texts.mapInArrow(_blocks, "block long, tokens long, docs array<long>, content binary, "
+                                          "words binary"), "text-blocks")
     tables = max(1, -(-(blocks.agg(F.sum("tokens")).head()[0] or 0) // ENTRIES_PER_TABLE))
-    counted = stored_copy(blocks.select("block", "content")
+    counted = stored_copy(blocks.select("block", "content", "words")
                           .mapInArrow(lambda batches: _ask_words(batches, tables), _REQUESTS)
                           .groupBy("table").applyInArrow(_count_words(tables), _ANSWERS), "word-counts")
     tokens, known, *seen = _statistics(counted) or [0] * (DISCOUNTED + 3)
     discounts = Discounts.of(seen)
     words = Words(tokens, known, discounts, float(discounts.freed(np.array(seen[:DISCOUNTED]))))
-    paired = stored_copy(blocks.select("block", "content").groupBy("block").cogroup(counted.groupBy("block"))
-                         .applyInArrow(_ask_pairs(words, tables), _REQUESTS)
-                         .groupBy("table").applyInArrow(_count_pairs(words), _ANSWERS), "pair-counts")
-    discounts = Discounts.of(_statistics(paired) or [0] * (DISCOUNTED + 1))
-    scored = (blocks.select("block", "docs", "content").groupBy("block")
-              .cogroup(counted.unionByName(paired).groupBy("block"))
-              .applyInArrow(_score(words, discounts, tables), "doc_id long, held_out boolean, n_tokens long, "
+    answers, longer = counted, []
+    for level, name in ((2, "pair-counts"), (3, "triple-counts")):
+        grams = stored_copy(blocks.select("block", "content").groupBy("block").cogroup(answers.groupBy("block"))
+                            .applyInArrow(_ask_grams(level, words, *(longer or [None]), tables), _REQUESTS)
+                            .groupBy("table").applyInArrow(_count_grams(level), _ANSWERS), name)
+        longer.append(Discounts.of(_statistics(grams) or [0] * (DISCOUNTED + 1)))
+        answers = answers.unionByName(grams)
+    scored = (blocks.select("block", "docs", "content").groupBy("block").cogroup(answers.groupBy("block"))
+              .applyInArrow(_score(words, *longer, tables), "doc_id long, held_out boolean, n_tokens long, "
                             "n_known long, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

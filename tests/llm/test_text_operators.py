@@ -1,5 +1,6 @@
 """Language model, deduplication and quality operators against brute force on small made-up corpora."""
 
+import functools
 import math
 import random
 import re
@@ -107,31 +108,41 @@ def test_katz_scores_match_the_textbook_formula(corpus, monkeypatch):
     rows, documents = corpus
     learns = lambda doc: doc is not None and doc % 4 != 1
     texts = [(doc, re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) + [None]) for doc, text, *_ in rows]
+    grams = lambda text, n: [tuple(([None] + text)[i:i + n]) for i in range(len(text) + 2 - n)]
     words = Counter(word for doc, text in texts if learns(doc) for word in text)
-    pairs = Counter(pair for doc, text in texts if learns(doc) for pair in zip([None, *text], text))
-    of = lambda counts: katz.Discounts.of([sum(n == k for n in counts.values()) for k in range(1, 7)]).factors
-    less_words, less_pairs, total = of(words), of(pairs), sum(words.values())
+    total = sum(words.values())
+    less_words = katz.Discounts.of([sum(n == k for n in words.values()) for k in range(1, 7)]).factors
     freed = total - sum(n * less_words[min(n, 6)] for n in words.values())
-    alone = lambda word: (words[word] * less_words[min(words[word], 6)] or freed) / total
-    after = {}
-    for (context, word), n in pairs.items():
-        after.setdefault(context, {})[word] = n
+    less, after = {}, {}
+    for size in (2, 3):
+        counts = Counter(gram for doc, text in texts if learns(doc) for gram in grams(text, size))
+        less[size - 1] = katz.Discounts.of([sum(n == k for n in counts.values()) for k in range(1, 7)]).factors
+        for (*context, word), n in counts.items():
+            after.setdefault(tuple(context), {})[word] = n
+
+    @functools.cache
+    def backoff(context):
+        seen, factors = after[context], less[len(context)]
+        left = sum(n * (1 - factors[min(n, 6)]) for n in seen.values())
+        whole = sum(seen.values()) + (left < 1e-12)
+        return whole, (left if left > 1e-12 else 1) / whole / (1 - sum(probability(context[1:], w) for w in seen))
 
     def probability(context, word):
+        if not context:
+            return (words[word] * less_words[min(words[word], 6)] or freed) / total
         if context not in after:
-            return alone(word)
-        seen = after[context]
-        left = sum(n * (1 - less_pairs[min(n, 6)]) for n in seen.values())
-        whole = sum(seen.values()) + (left < 1e-12)
-        if word in seen:
-            return seen[word] * less_pairs[min(seen[word], 6)] / whole
-        return (left if left > 1e-12 else 1) / whole * alone(word) / (1 - sum(map(alone, seen)))
+            return probability(context[1:], word)
+        if n := after[context].get(word):
+            return n * less[len(context)][min(n, 6)] / backoff(context)[0]
+        return backoff(context)[1] * probability(context[1:], word)
 
-    for context in (None, "w1", "never seen", "word"):
+    follows = next(context for context, seen in after.items() if len(context) == 2 and len(seen) > 1)
+    for context in ((None,), ("w1",), ("never seen",), ("word",), ("word", "word"), follows, ("never seen", "w1")):
         assert sum(probability(context, word) for word in [*words, "unknown"]) == pytest.approx(1)
     found = katz.katz_scores(documents, F.col("doc_id") % 4 != 1).collect()
-    expected = sorted((str(doc), len(text), sum(words[w] > 0 for w in text),
-                       round(sum(math.log10(probability(*pair)) for pair in zip([None, *text], text)), 6))
+    score = lambda text: sum(math.log10(probability(tuple(([None] + text)[max(0, i - 1):i + 1]), word))
+                             for i, word in enumerate(text))
+    expected = sorted((str(doc), len(text), sum(words[w] > 0 for w in text), round(score(text), 6))
                       for doc, text in texts)
     assert sorted((str(row["doc_id"]), row["n_tokens"], row["n_known"], round(row["score"], 6))
                   for row in found) == expected
