@@ -3,7 +3,8 @@
 Every text is measured by itself, so a corpus of any size is one pass without
 a shuffle. Rolling hashes of several n-gram lengths find the n-grams that
 occur twice or more; what counts is how many of the text's word characters
-they cover. A text is rejected when it is too short, when repeated passages
+they cover. The longer the n-grams, the less they may cover, as long passages
+hardly recur by chance. A text is rejected when it is too short, when repeated passages
 or repeated lines cover too much of it, or when symbols crowd out its words.
 """
 
@@ -19,9 +20,8 @@ from lakemart.llm.words import ngram_hashes, span_hashes, word_spans
 MIN_WORDS = 50
 WINDOW = 3  # words in the windows of the base rule
 MAX_REPEAT_WORDS = 0.5
-NGRAMS = (5, 6, 7, 8, 9, 10)
-MAX_COVERAGE = 0.6  # of the word characters, inside repeated n-grams of any one length
-MAX_LINE_COVERAGE = 0.5  # of the word characters, inside repeats of earlier lines
+MAX_COVERAGE = {5: 0.35, 6: 0.345, 7: 0.34, 8: 0.335, 9: 0.3, 10: 0.25}  # by n-gram length, of the word characters
+MAX_LINE_COVERAGE = 0.2  # of the word characters, inside repeats of earlier lines
 MAX_SYMBOLS_PER_WORD = 0.1
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -58,7 +58,7 @@ def measure(text: str | None) -> tuple:
     n_words, chars = len(words), int(sizes.sum())
     n_symbols = int(_SYMBOLS[codes].sum())
     n_repeat = int(_covered(words, WINDOW).sum())
-    coverage = max(int(sizes[_covered(words, n)].sum()) for n in NGRAMS) / max(chars, 1)
+    coverage = {n: int(sizes[_covered(words, n)].sum()) / max(chars, 1) for n in MAX_COVERAGE}
 
     breaks = np.flatnonzero(codes == 10)
     line_starts, line_ends = np.insert(breaks + 1, 0, 0), np.append(breaks, len(data))
@@ -71,9 +71,9 @@ def measure(text: str | None) -> tuple:
     line_coverage = int((upto[last] - upto[first])[repeats].sum()) / max(chars, 1)
 
     failed = n_words < MIN_WORDS or n_repeat > MAX_REPEAT_WORDS * n_words
-    kept = (not failed and coverage <= MAX_COVERAGE and line_coverage <= MAX_LINE_COVERAGE
-            and n_symbols <= MAX_SYMBOLS_PER_WORD * n_words)
-    return n_words, chars, n_symbols, int(repeats.sum()), n_repeat, coverage, line_coverage, failed, kept
+    kept = (not failed and all(coverage[n] <= most for n, most in MAX_COVERAGE.items())
+            and line_coverage <= MAX_LINE_COVERAGE and n_symbols <= MAX_SYMBOLS_PER_WORD * n_words)
+    return n_words, chars, n_symbols, int(repeats.sum()), n_repeat, max(coverage.values()), line_coverage, failed, kept
 
 
 def _measures(texts: pa.Array) -> pa.Array:

@@ -163,6 +163,14 @@ def test_quality_measures_and_verdict(spark):
     assert quality.keep_good(rows).count() == 2
 
 
+def test_pasted_passages_are_rejected_below_the_base_rule():
+    words = [f"word{i:03}" for i in range(200)]
+    verdict = lambda words, between=" ": dict(zip(quality._SCHEMA, quality.measure(between.join(words))))
+    for pasted, kept in ((40, False), (28, False), (24, True)):  # 28 per cent is too much for long passages only
+        found = verdict(words[:200 - pasted] + words[:pasted])
+        assert (found["base_failed"], found["kept"]) == (False, kept)
+
+
 def test_operators_take_an_empty_table(spark, corpus):
     empty = corpus[1].limit(0)
     assert near_dedup.near_duplicates(empty).count() == 0
