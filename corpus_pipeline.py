@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's tokens lie in the training sequences."""
-    return packing.pack_documents(docs)
+    """Where each document's tokens lie in the training sequences, which follow the documents' order."""
+    return packing.pack_documents(packing.stored_order(docs), position="position")
 
 
 STAGES = [

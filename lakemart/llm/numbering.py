@@ -23,14 +23,17 @@ def bucket_count(rows: int) -> int:
 
 
 def running_sum(rows: DataFrame, groups: Sequence[str], key: Column, size: Column,
-                buckets: int, name: str) -> DataFrame:
+                buckets: int, name: str, order: Column | None = None) -> DataFrame:
     """Add column ``name``: the sum of ``size`` over all rows before this one in its group.
 
     The order is fixed by a hash of ``key``, which must tell the rows of a group
-    apart for reruns to agree. Null groups form a group of their own.
+    apart for reruns to agree. Null groups form a group of their own. Where ``order``
+    is given, numbers from 0 to about the count of rows, it comes before the key, and
+    buckets are ranges of it.
     """
-    rows = (rows.withColumn("_size", size).withColumn("_order", F.xxhash64(key))
-            .withColumn("_bucket", F.pmod("_order", F.lit(buckets))))
+    rows = rows.withColumn("_size", size).withColumn("_order", F.xxhash64(key) if order is None else order)
+    rows = rows.withColumn("_bucket", F.pmod("_order", F.lit(buckets)) if order is None
+                           else F.floor(F.col("_order") / ROWS_PER_BUCKET))
     by_bucket = [*groups, "_bucket"]
     starts = rows.groupBy(*by_bucket).agg(F.sum("_size").alias("_total"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

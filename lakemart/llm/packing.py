@@ -6,6 +6,8 @@ longer than a sequence however large the corpus. Patterns of a few lengths that
 fill a sequence are enumerated, non-negative least squares says how often to
 repeat each, and the residue is packed by best fit. Pieces then take the places
 of their length in the order of a gapless number, without meeting in one task.
+Documents with a training order keep it: pieces take their places in that order,
+and sequences are numbered by where their pieces stand in it on average.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ END = 1
 TOKENIZER = "word_bpe_49k.json"
 _CLASSES = 128
 _PARTS = 3
+_STRETCHES = 16  # of training, each with its share of every kind of sequence
 
 
 def fit_repeats(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -113,36 +116,71 @@ def plan(histogram: dict[int, int], tokens: int = TOKENS) -> list[tuple[list[int
     return planned
 
 
+def over_training(planned: list[tuple[list[int], int]]) -> list[tuple[list[int], int]]:
+    """The same sequences, with the repeats of each kind spread evenly over training.
+
+    Pieces of all lengths are then used up at the same pace, so those that share
+    a sequence come from about the same time.
+    """
+    spread = []
+    for stretch in range(_STRETCHES):
+        for kind, (lengths, repeats) in enumerate(planned):
+            shift = kind * 0.618 % 1  # rare kinds begin at different times
+            upto, before = (int(repeats * x / _STRETCHES + shift) for x in (stretch + 1, stretch))
+            if upto > before:
+                spread.append((lengths, upto - before))
+    return spread
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end: int, tokens: int) -> Iterator[pa.RecordBatch]:
     encoder = Encoder.shared(definition)
     for batch in batches:
         rows = []
-        for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+        for doc, ids, at in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()),
+                                batch.column(2).to_pylist()):
             ids = np.append(ids, np.array([end], "<u4"))
             for piece, start in enumerate(range(0, len(ids), tokens)):
                 own = ids[start:start + tokens]
-                rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes())))
+                rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes()), at))
         yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
-            zip(*rows) if rows else [()] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-            ["doc_id", "piece", "start", "length", "ids_crc32"])
+            zip(*rows) if rows else [()] * 6, (pa.int64(), pa.int32(), *[pa.int64()] * 4))],
+            ["doc_id", "piece", "start", "length", "ids_crc32", "position"])
+
+
+def stored_order(documents: DataFrame) -> DataFrame:
+    """Documents just read from Parquet files, with their place in the files' order as ``position``."""
+    # Names of one write are equally long until the part number outgrows its digits.
+    name = F.col("_metadata.file_name")
+    rows = documents.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    starts, total = [], 0
+    for file, count in sorted(map(tuple, rows.groupBy("_file").count().collect()), key=lambda x: (len(x[0]), x[0])):
+        starts.append((file, total))
+        total += count
+    starts = documents.sparkSession.createDataFrame(starts, "_file string, _start long")
+    return rows.join(F.broadcast(starts), "_file").select(
+        *(F.col(f"`{c}`") for c in documents.columns), (F.col("_start") + F.col("_row")).alias("position"))
 
 
 def pack_documents(documents: DataFrame, tokens: int = TOKENS, end: int = END,
-                   tokenizer: str = TOKENIZER, folder: str | None = None) -> DataFrame:
+                   tokenizer: str = TOKENIZER, folder: str | None = None,
+                   position: str | None = None) -> DataFrame:
     """Place every document's tokens, closed by id ``end``, into sequences of at most ``tokens``.
 
     One row per piece: ``doc_id``, ``piece``, ``start`` (the document's tokens
     before it), ``length``, ``ids_crc32`` of its ids, ``sequence_id`` and its
     ``offset`` there, gapless from 0. A null text is empty and holds the end id
-    alone; repeated rows are packed each.
+    alone; repeated rows are packed each. ``position`` names a column that numbers
+    the documents in training order, from 0; sequences then follow that order.
     """
     definition = tokenizer_definition(tokenizer, folder)
-    pieces = stored_copy(documents.select("doc_id", "text").mapInArrow(
+    pieces = stored_copy(documents.select(
+        "doc_id", "text", (F.col(position) if position else F.lit(None)).cast("long").alias("position")).mapInArrow(
         lambda batches: _pieces(batches, definition, end, tokens),
-        "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+        "doc_id long, piece int, start long, length long, ids_crc32 long, position long"), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places, sequences, used = [], 0, {}
-    for lengths, repeats in plan(histogram, tokens):
+    planned = plan(histogram, tokens)
+    for lengths, repeats in over_training(planned) if position else planned:
         offset = 0
         for length in lengths:
             first = used.get(length, 0)
@@ -154,8 +192,15 @@ def pack_documents(documents: DataFrame, tokens: int = TOKENS, end: int = END,
     places = documents.sparkSession.createDataFrame(
         places, "at_length long, first long, upto long, shift long, offset long")
     buckets = bucket_count(max(histogram.values(), default=0))
-    ranked = running_sum(pieces, ["length"], F.struct("doc_id", "piece", "ids_crc32"), F.lit(1), buckets, "rank")
+    ranked = running_sum(pieces, ["length"], F.struct("doc_id", "piece", "ids_crc32"), F.lit(1), buckets, "rank",
+                         F.col("position") if position else None)
     fits = (F.col("length") == F.col("at_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("upto"))
-    return ranked.join(F.broadcast(places), fits).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    packed = ranked.join(F.broadcast(places), fits).withColumn("sequence_id", F.col("rank") + F.col("shift"))
+    if position is None:
+        return packed.select(*columns)
+    packed = stored_copy(packed.select(*columns, "position"), "packed")
+    means = packed.groupBy(F.col("sequence_id").alias("planned")).agg(F.avg("position").alias("mean"))
+    numbers = running_sum(means, [], F.col("planned"), F.lit(1), buckets, "number", F.col("mean"))
+    return packed.join(numbers, F.col("sequence_id") == F.col("planned")).withColumn(
+        "sequence_id", F.col("number").cast("long")).select(*columns)

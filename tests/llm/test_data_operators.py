@@ -53,6 +53,24 @@ def test_packed_pieces_fill_sequences_without_gaps(documents):
                        for i, start in enumerate(range(0, len(ids), 4096))]
 
 
+def test_sequences_follow_the_stored_order(spark, scratch):
+    rows = [(i % 150, f"text {i % 150} " * (200 + 100 * (i % 3))) for i in range(300)]  # each document comes twice
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(3).write.parquet(f"{scratch}/mixed")
+    ordered = packing.stored_order(spark.read.parquet(f"{scratch}/mixed"))
+    places = {row["position"]: row["doc_id"] for row in ordered.collect()}
+    assert [places[i] for i in range(300)] == [doc for doc, _ in rows]
+    found = packing.pack_documents(ordered, position="position").collect()
+    sequences = sorted({piece["sequence_id"] for piece in found})
+    assert sequences == list(range(len(sequences))) and len(found) == 300
+    of_doc = {}
+    for piece in found:
+        of_doc.setdefault(piece["doc_id"], []).append(piece["sequence_id"])
+    apart = [max(own) - min(own) for own in of_doc.values()]
+    assert np.mean(apart) > len(sequences) / 3
+    firsts = [min(of_doc[doc]) for doc in range(150)]
+    assert np.corrcoef(firsts, range(150))[0, 1] > 0.8
+
+
 def test_fitted_repeats_solve_a_small_problem():
     patterns = np.array([[1.0, 0.0, 1.0], [0.0, 1.0, 1.0]])
     assert patterns @ packing.fit_repeats(patterns, np.array([5.0, 3.0])) == pytest.approx([5, 3])
