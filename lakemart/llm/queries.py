@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakemart.llm import (
     bit_slices,
+    conversation_trie,
+    hard_negatives,
     katz,
     line_dedup,
     mixing,
@@ -14,6 +16,7 @@ from lakemart.llm import (
     packing,
     quality,
     sharding,
+    suffix_dedup,
     token_store,
     warc,
 )
@@ -22,6 +25,8 @@ from lakemart.session import new_run_folder
 NEAR_THRESHOLD = 85
 QUERY_EVERY = 20
 FOLDS, HELD_OUT = 5, 1
+ANCHOR_EVERY = 100
+RELABELLED_EVERY, LABELS = 7, 10
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +94,21 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.shard_documents(_table(spark, data_dir, "documents"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that stand earlier in the corpus."""
+    cut = suffix_dedup.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations' prefixes and what sharing them would save."""
+    return conversation_trie.conversation_trie(_table(spark, data_dir, "conversations"))
+
+
+def close_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; some labels are moved on by one, so that close rows differ."""
+    moved = F.when(F.col("vec_id") % RELABELLED_EVERY == 0, (F.col("label") + 1) % LABELS).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
