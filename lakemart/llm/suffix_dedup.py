@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from lakemart.llm.tables import as_table
 
 LENGTH = 100  # bytes
-BLOCK_BYTES = 16 << 20  # of documents in a block, and of text whose repeated parts meet in one task
+BLOCK_BYTES = 8 << 20  # of documents in a block, and of text whose repeated parts meet in one task
 CROWD = 50_000  # occurrences of a gram beyond which its windows are dealt out one by one
-SUFFIXES = 1 << 20  # sorted at a time, about
+SUFFIXES = 1 << 18  # sorted at a time, about
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo the period is one between two of these
 _CHUNK = 1 << 17
