@@ -5,38 +5,28 @@ with that key are dropped and the batch's rows for it are kept, so older
 versions of a changed order disappear and new orders are added. Keys absent
 from the batch keep their stored rows untouched.
 
-The merge is one left-anti join against the batch's distinct keys plus a
-union; when the batch is small, adaptive execution broadcasts its keys, so
-the stored table is scanned but never shuffled. The result replaces the
-table as a new version, so readers see the table before or after the merge.
+Only the buckets of the table that the batch's keys fall into are read and
+written. The result is a new version, so readers see the table before or after
+the merge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from lakemart.plans.silver import silver_orders
+from lakemart.session import stored_copy
+from lakemart.sources.buckets import merge_by_key
 from lakemart.sources.store import TableStore
 
 ORDERS_TABLE = "shop_orders"
 
 
-def upsert_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key the batch does not hold, plus every batch row."""
-    keys = list(keys)
-    batch_keys = updates.select(*keys).distinct()
-    kept = stored.join(batch_keys, keys, "left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
-
-
 def upsert_orders(store: TableStore, raw_batch: DataFrame) -> DataFrame:
     """Clean a batch of raw order rows and merge it into silver orders by ``order_id``.
 
     The batch is cleaned by the silver order recipe (so its repeated rows
     collapse) before the merge. Returns the stored table read back.
     """
-    stored = store.read("dw_silver", ORDERS_TABLE)
-    merged = upsert_by_key(stored, silver_orders(raw_batch), ["order_id"])
-    return store.replace("dw_silver", ORDERS_TABLE, merged)
+    batch = stored_copy(silver_orders(raw_batch), "order-batch")
+    return merge_by_key(store, "dw_silver", ORDERS_TABLE, batch, ["order_id"])

@@ -12,8 +12,12 @@ always open the newest committed version. So:
 * after a successful replace, the versions this store wrote earlier in the
   same run are removed, so no stale copies pile up within a run;
 * an append writes only the new rows, as a version whose commit marker lists
-  the earlier versions it builds on, so adding a small batch to a large
-  table never rewrites the table.
+  the earlier folders it builds on, so adding a small batch to a large
+  table never rewrites the table;
+* a change of some parts (see ``sources.buckets``) writes only those and lists
+  the untouched ones;
+* both fail, rather than lose rows, if another writer has changed the table
+  since they read it.
 
 Folders are reached through Hadoop's ``FileSystem`` API, so the root can be
 any shared file system a cluster mounts (HDFS, object stores, NFS).
@@ -32,6 +36,11 @@ log = logging.getLogger(__name__)
 LAYERS = ("dw_bronze", "dw_silver", "dw_gold")
 COMMIT_MARKER = "_COMMITTED"
 SOURCES_FILE = "_BUILT_FROM"
+PART = "_part"  # column that splits a version into parts; not stored in the rows
+
+
+class TableChanged(RuntimeError):
+    """Another writer has committed a version of the table since it was read."""
 
 
 class TableStore:
@@ -89,18 +98,30 @@ class TableStore:
         versions = self.versions(layer, name)
         return f"{self.table_dir(layer, name)}/{versions[-1]}" if versions else None
 
+    def _listed(self, layer: str, name: str, version: str) -> tuple[list[str], dict[str, str]]:
+        """Folders (below the table's) holding the rows of a version, and its notes."""
+        text = self._read_text(f"{self.table_dir(layer, name)}/{version}/{COMMIT_MARKER}")
+        lines = [line for line in text.splitlines() if line]
+        notes = dict(line[1:].split("=", 1) for line in lines if line.startswith("#"))
+        return [line for line in lines if not line.startswith("#")] or [version], notes
+
+    def part_names(self, layer: str, name: str) -> list[str]:
+        """Folders of the newest version, relative to the table's folder."""
+        version = self.version_of(layer, name)
+        return self._listed(layer, name, version)[0] if version else []
+
+    def notes(self, layer: str, name: str) -> dict[str, str]:
+        """What writers have noted with the table, such as the last batch of a stream."""
+        version = self.version_of(layer, name)
+        return self._listed(layer, name, version)[1] if version else {}
+
     def current_parts(self, layer: str, name: str) -> list[str]:
         """Folders holding the rows of the newest committed version.
 
-        A replaced version is one folder; an appended version also lists, in
-        its commit marker, the folders of the versions it was appended to.
+        A replaced version is one folder; other versions list, in their commit
+        marker, the folders that they took over from the version before.
         """
-        path = self.current_path(layer, name)
-        if path is None:
-            return []
-        base = self.table_dir(layer, name)
-        listed = [line for line in self._read_text(f"{path}/{COMMIT_MARKER}").splitlines() if line]
-        return [f"{base}/{v}" for v in listed] if listed else [path]
+        return [f"{self.table_dir(layer, name)}/{part}" for part in self.part_names(layer, name)]
 
     def _read_text(self, path: str) -> str:
         fs, p = self._path(path)
@@ -137,15 +158,34 @@ class TableStore:
             return None
         return [line for line in self._read_text(f"{path}/{SOURCES_FILE}").splitlines() if line]
 
-    def _commit(self, path: str, parts: list[str] | None = None) -> None:
+    def _commit(self, path: str, parts: list[str] | None = None, notes: dict[str, str] | None = None) -> None:
+        lines = [*(parts or []), *(f"#{key}={value}" for key, value in (notes or {}).items())]
         fs, marker = self._path(f"{path}/{COMMIT_MARKER}")
         out = fs.create(marker, False)
         try:
-            if parts:
-                out.write(bytearray("\n".join(parts) + "\n", "utf-8"))
+            if lines:
+                out.write(bytearray("\n".join(lines) + "\n", "utf-8"))
         finally:
             out.close()
 
+    def _commit_after(self, layer: str, name: str, before: str | None, version: str, parts: list[str],
+                      notes: dict[str, str]) -> None:
+        """Commit a version built on ``before``, or remove it again if another one has come between.
+
+        Two writers that commit at the same moment may both fail; neither loses rows.
+        """
+        path = f"{self.table_dir(layer, name)}/{version}"
+        if self.version_of(layer, name) == before:
+            self._commit(path, parts, notes)
+            since = self.versions(layer, name)
+            if since[since.index(before) + 1 if before in since else 0:] == [version]:
+                return
+        self._delete(path)
+        raise TableChanged(f"{layer}.{name} was changed by another writer; run the step again")
+
+    def _new_version(self) -> str:
+        return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
@@ -163,7 +203,7 @@ class TableStore:
         (read back with ``built_from``), written before the commit marker.
         """
         base = self.table_dir(layer, name)
-        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         path = f"{base}/{version}"
         df.write.mode("errorifexists").parquet(path)
         if built_from is not None:
@@ -193,16 +233,17 @@ class TableStore:
         When ``df`` holds no rows, no version is committed (the folder written
         for it in this call is removed), so the table is left exactly as it was.
         """
-        parts = self.current_parts(layer, name)
-        if not parts:
+        before = self.version_of(layer, name)
+        if before is None:
             out = self.replace(layer, name, df)
             return out, out.count()
-        stored = self.spark.read.parquet(*parts).schema
+        parts, notes = self._listed(layer, name, before)
+        stored = self.read(layer, name).schema
         if [(f.name, f.dataType) for f in stored.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
             raise ValueError(f"cannot append to {layer}.{name}: columns {df.schema.simpleString()} "
                              f"differ from the stored {stored.simpleString()}")
         base = self.table_dir(layer, name)
-        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         path = f"{base}/{version}"
         df.write.mode("errorifexists").parquet(path)
         # Parquet footers hold the row counts, so this reads no data pages.
@@ -210,31 +251,69 @@ class TableStore:
         if added == 0:
             self._delete(path)
             return self.read(layer, name), 0
-        self._commit(path, [p.rsplit("/", 1)[-1] for p in parts] + [version])
+        self._commit_after(layer, name, before, version, [*parts, version], notes)
         self._written.setdefault((layer, name), []).append(path)
         log.info("appended %d rows to %s.%s as %s", added, layer, name, version)
         return self.read(layer, name), added
 
+    def change_parts(self, layer: str, name: str, rows: DataFrame, drop: set[str], before: str | None,
+                     notes: dict[str, str] | None = None) -> DataFrame:
+        """Store ``rows`` in place of the folders named in ``drop``; all others are kept as they are.
+
+        ``rows`` are split by their text column ``_part``, which names the new
+        folders and is not stored. ``before`` is the version that ``rows`` and
+        ``drop`` were derived from. Folders dropped here that this store wrote
+        earlier in the same run are removed, with the versions that need them.
+        """
+        base, version = self.table_dir(layer, name), self._new_version()
+        parts, old_notes = self._listed(layer, name, before) if before else ([], {})
+        path = f"{base}/{version}"
+        rows.write.partitionBy(PART).parquet(path)
+        rows.drop(PART).limit(0).write.parquet(f"{path}/columns")  # keeps the columns, should no row be left
+        new = [f"{version}/{part}" for part in self._list_dirs(path)]
+        kept = [part for part in parts if part not in drop and not part.endswith("/columns")]
+        self._commit_after(layer, name, before, version, [*kept, *new], {**old_notes, **(notes or {})})
+        written = self._written.setdefault((layer, name), [])
+        if drop:
+            for old in written:
+                used = [part for part in kept if f"{base}/{part}/".startswith(f"{old}/")]
+                self._delete(old if not used else f"{old}/{COMMIT_MARKER}")
+                for part in drop if used else ():
+                    if f"{base}/{part}".startswith(f"{old}/"):
+                        self._delete(f"{base}/{part}")
+            written[:] = [old for old in written if self._exists(old)]
+        written.append(path)
+        return self.read(layer, name)
+
+    def older_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of earlier versions that the newest one does not use; earlier runs may have left them."""
+        base, used = self.table_dir(layer, name), {part.split("/")[0] for part in self.part_names(layer, name)}
+        current = self.version_of(layer, name)
+        return [f"{base}/{v}" for v in self._list_dirs(base) if v.startswith("v-") and v != current and v not in used]
+
     def read_since(self, layer: str, name: str, version: str | None) -> DataFrame:
-        """The rows appended after ``version``; the whole table if that is not among its parts."""
-        parts = self.current_parts(layer, name)
-        names = [part.rsplit("/", 1)[-1] for part in parts]
-        if version in names:
-            parts = parts[names.index(version) + 1:]
-        return self.spark.read.parquet(*parts) if parts else self.read(layer, name).limit(0)
+        """The rows added after ``version``; the whole table if rows of that version have been changed since."""
+        parts = self.part_names(layer, name)
+        if version in self.versions(layer, name):
+            earlier = [part for part in self._listed(layer, name, version)[0] if not part.endswith("/columns")]
+            if set(earlier) <= set(parts):
+                parts = [part for part in parts if part not in earlier]
+        base = self.table_dir(layer, name)
+        return self.spark.read.parquet(*(f"{base}/{part}" for part in parts)) if parts else self.read(layer, name).limit(0)
 
-    def register_views(self) -> None:
+    def register_views(self, prefix: str = "") -> None:
         """Make the newest version of every stored table known to SQL as ``layer.name``.
 
         The layers become databases of the session's catalog and the tables
         views in them, so any SQL statement can name them. Call it again after
-        tables were replaced.
+        tables were replaced. Where several warehouses share a catalog, give each
+        a ``prefix``, which the names of its databases then start with.
         """
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}`")
             for name in self.tables(layer):
                 parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in self.current_parts(layer, name))
-                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS {parts}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS {parts}")
 
     def layer_source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.cleaning import clean_table
 from lakemart.plans.mart import customer_totals
-from lakemart.plans.upsert import upsert_by_key
+from lakemart.session import stored_copy
+from lakemart.sources.buckets import add_new_rows, merge_by_key
 from lakemart.sources.store import TableStore
 from lakemart.streaming.orders import clean_order_rows
 from lakemart.streaming.sources import RAW_ORDERS_SCHEMA, RAW_PAYMENTS_SCHEMA, read_parquet_stream, start
@@ -32,21 +33,12 @@ from lakemart.streaming.sources import RAW_ORDERS_SCHEMA, RAW_PAYMENTS_SCHEMA, r
 TOTALS_TABLE = "customer_totals"
 ORDERS_TABLE = "stream_orders"
 PAYMENTS_TABLE = "stream_payments"
-# Appended versions of a stream table are rewritten into one after this many.
-COMPACT_AFTER_PARTS = 32
 
 
 def store_new_rows(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
-    """Append the distinct batch rows the stored table lacks; returns the batch's order keys."""
-    keys = batch.select("order_id").distinct()
-    if store.exists("dw_silver", table):
-        stored = store.read("dw_silver", table).join(keys, "order_id", "left_semi")
-        store.append("dw_silver", table, batch.distinct().subtract(stored))
-        if len(store.current_parts("dw_silver", table)) > COMPACT_AFTER_PARTS:
-            store.replace("dw_silver", table, store.read("dw_silver", table))
-    else:
-        store.replace("dw_silver", table, batch.distinct())
-    return keys
+    """Add the distinct batch rows the stored table lacks; returns the batch's order keys."""
+    add_new_rows(store, "dw_silver", table, batch, ["order_id"])
+    return batch.select("order_id").distinct()
 
 
 def refresh_accounts(store: TableStore, order_keys: DataFrame) -> None:
@@ -58,10 +50,11 @@ def refresh_accounts(store: TableStore, order_keys: DataFrame) -> None:
     accounts = orders.join(order_keys, "order_id", "left_semi").select("customer_id").distinct()
     account_orders = orders.join(accounts, "customer_id", "left_semi")
     account_payments = payments.join(account_orders.select("order_id").distinct(), "order_id", "left_semi")
-    fresh = customer_totals(account_orders, account_payments)
+    fresh = stored_copy(customer_totals(account_orders, account_payments), "account-totals")
     if store.exists("dw_gold", TOTALS_TABLE):
-        fresh = upsert_by_key(store.read("dw_gold", TOTALS_TABLE), fresh, ["customer_id"])
-    store.replace("dw_gold", TOTALS_TABLE, fresh)
+        merge_by_key(store, "dw_gold", TOTALS_TABLE, fresh, ["customer_id"])
+    else:
+        store.replace("dw_gold", TOTALS_TABLE, fresh)
 
 
 def start_customer_totals(spark: SparkSession, orders_dir: str, payments_dir: str, store: TableStore,

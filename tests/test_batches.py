@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.plans import incremental, mart, refresh, silver, upsert
-from lakemart.sources.store import TableStore
+from lakemart.sources import buckets
+from lakemart.sources.store import TableChanged, TableStore
 from tests import golden
 
 RAW_NAMES = {"customers": "shoppers", "orders": "shop_orders", "items": "order_lines",
@@ -48,15 +49,60 @@ def test_failed_append_keeps_previous_rows(spark, scratch):
     assert rows(store.read("dw_silver", "t")) == [(1,), (2,)]
 
 
-def test_upsert_by_key_matches_brute_force(spark):
-    stored = [("a", "shipped", 1), ("a", "delivered", 2), ("b", "created", 3), (None, "x", 4)]
-    batch = [("a", "delivered", 9), ("c", "created", 5), ("c", "approved", 6)]
+def test_merge_by_key_matches_brute_force(spark, scratch):
+    stored = [("a", "shipped", 1), ("a", "delivered", 2), ("b", "created", 3), (None, "x", 4), ("d", None, 5)]
+    batch = [("a", "delivered", 9), ("c", "created", 5), ("c", "approved", 6), (None, "y", 7)]
     schema = "order_id string, order_status string, v int"
-    got = upsert.upsert_by_key(spark.createDataFrame(stored, schema), spark.createDataFrame(batch, schema),
-                               ["order_id"])
-    batch_keys = {r[0] for r in batch}
-    expected = [r for r in stored if r[0] not in batch_keys] + batch
-    assert rows(got) == sorted(expected, key=lambda r: tuple((v is None, str(v)) for v in r))
+    store = TableStore(spark, scratch)
+    store.replace("dw_silver", "t", spark.createDataFrame(stored, schema))
+    expected = [r for r in stored if r[0] not in {r[0] for r in batch}] + batch
+    for _ in range(2):  # a repeated merge changes nothing
+        got = buckets.merge_by_key(store, "dw_silver", "t", spark.createDataFrame(batch, schema), ["order_id"])
+        assert rows(got) == sorted(expected, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_a_merge_leaves_the_files_of_other_buckets_alone(spark, scratch):
+    store = TableStore(spark, scratch)
+    many = spark.range(2_000).selectExpr("cast(id as string) as k", "id as v")
+    store.replace("dw_silver", "t", many)
+    buckets.merge_by_key(store, "dw_silver", "t", many.limit(1), ["k"])
+    before = set(store.part_names("dw_silver", "t"))
+    one = spark.createDataFrame([("7", -1)], "k string, v long")
+    out = buckets.merge_by_key(store, "dw_silver", "t", one, ["k"])
+    kept = before & set(store.part_names("dw_silver", "t"))
+    assert len(kept) == buckets.MIN_BUCKETS - 1 and all("_part=k." in part for part in kept)
+    assert out.count() == 2_000 and [r.v for r in out.where("k = '7'").collect()] == [-1]
+    # New rows join their bucket without rewriting it, and known rows add nothing.
+    before = set(store.part_names("dw_silver", "t"))
+    out = buckets.add_new_rows(store, "dw_silver", "t", one.unionByName(one.selectExpr("'new' as k", "v")), ["k"])
+    assert {p for p in before if "_part" in p} < set(store.part_names("dw_silver", "t"))
+    assert out.count() == 2_001 and sorted(out.columns) == ["k", "v"]
+
+
+def test_small_additions_are_gathered_up(spark, scratch):
+    store = TableStore(spark, scratch)
+    for i in range(buckets.FILES_PER_BUCKET + 3):
+        out = buckets.add_new_rows(store, "dw_silver", "t", spark.createDataFrame([("a", i)], "k string, v int"), ["k"])
+    assert sorted(r.v for r in out.collect()) == list(range(buckets.FILES_PER_BUCKET + 3))
+    assert len(store.part_names("dw_silver", "t")) < 6
+
+
+def test_writers_that_overlap_fail_instead_of_losing_rows(spark, scratch):
+    one = spark.createDataFrame([(1,)], "x int")
+    TableStore(spark, scratch).replace("dw_silver", "t", one)
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    listed = store._listed
+
+    def late(layer, name, version):  # the other writer appends between this one's read and its commit
+        store._listed = listed
+        other.append("dw_silver", "t", spark.createDataFrame([(2,)], "x int"))
+        return listed(layer, name, version)
+
+    store._listed = late
+    with pytest.raises(TableChanged):
+        store.append("dw_silver", "t", spark.createDataFrame([(3,)], "x int"))
+    assert rows(store.read("dw_silver", "t")) == [(1,), (2,)]
+    assert rows(store.append("dw_silver", "t", spark.createDataFrame([(3,)], "x int"))) == [(1,), (2,), (3,)]
 
 
 def test_upsert_orders_replaces_older_versions(spark, scratch):

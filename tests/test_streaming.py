@@ -79,12 +79,18 @@ def test_daily_counts_keep_rows_behind_an_early_copy(spark, scratch):
     assert rows(got) == rows(expected)
 
 
-def test_orders_stream_appends_each_distinct_row_once(spark, scratch):
-    source, sink, checkpoint = f"{scratch}/in", f"{scratch}/silver", f"{scratch}/cp"
+def test_orders_stream_fills_the_silver_table_once(spark, scratch):
+    source, checkpoint = f"{scratch}/in", f"{scratch}/cp"
+    store = TableStore(spark, f"{scratch}/wh")
     for i, batch in enumerate(BATCHES):
         drop_file(source, f"orders-{i}.parquet", batch, ORDER_SCHEMA)
-        run(orders.start_orders_silver(spark, source, sink, checkpoint))
-    assert rows(spark.read.parquet(sink)) == rows(silver.silver_orders(all_orders(spark)))
+        run(orders.start_orders_silver(spark, source, store, checkpoint))
+    assert rows(store.read("dw_silver", "shop_orders")) == rows(silver.silver_orders(all_orders(spark)))
+    # A batch that is replayed after a stop is known by its number and is not even read.
+    version = store.version_of("dw_silver", "shop_orders")
+    unreadable = spark.range(1).select(F.raise_error(F.lit("read")).alias("order_id"))
+    orders.add_order_batch(TableStore(spark, f"{scratch}/wh"), unreadable, 2, checkpoint)
+    assert store.version_of("dw_silver", "shop_orders") == version
 
 
 def test_totals_follow_orders_and_payments_in_any_order(spark, scratch):
