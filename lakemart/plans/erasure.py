@@ -24,31 +24,32 @@ PERSON, ACCOUNT, ORDER = "customer_unique_id", "customer_id", "order_id"
 
 
 def _everywhere(store: TableStore, name: str, *columns: str) -> DataFrame:
-    """The rows of a table in bronze and silver, read anew on every call as tables change."""
+    """The rows of a table in bronze and silver."""
     tables = [store.read(layer, name).select(*columns) for layer in ("dw_bronze", "dw_silver") if store.exists(layer, name)]
     if not tables:
         raise FileNotFoundError(f"no table {name} under {store.root}, which people are found by")
     return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
 
 
-def _doomed(store: TableStore, persons: DataFrame, column: str) -> DataFrame:
-    """The persons, or their accounts, or their orders."""
-    found = persons.select(PERSON)
-    if column != PERSON:
-        found = _everywhere(store, PEOPLE_TABLE, PERSON, ACCOUNT).join(found, PERSON, "left_semi").select(ACCOUNT)
-    if column == ORDER:
-        found = _everywhere(store, ORDERS_TABLE, ACCOUNT, ORDER).join(found, ACCOUNT, "left_semi").select(ORDER)
-    return found.distinct()
+def _doomed(store: TableStore, persons: DataFrame) -> dict[str, DataFrame]:
+    """The keys to erase by column: orders, accounts and persons.
+
+    They are held by the executors for the whole run and never written out, as they are personal themselves.
+    """
+    people = persons.select(PERSON).distinct().persist()
+    accounts = (_everywhere(store, PEOPLE_TABLE, PERSON, ACCOUNT).join(people, PERSON, "left_semi")
+                .select(ACCOUNT).distinct().persist())
+    orders = (_everywhere(store, ORDERS_TABLE, ACCOUNT, ORDER).join(accounts, ACCOUNT, "left_semi")
+              .select(ORDER).distinct().persist())
+    orders.count()  # fills all three before any table changes
+    return {ORDER: orders, ACCOUNT: accounts, PERSON: people}
 
 
-def _erase_rows(store: TableStore, persons: DataFrame, layer: str, name: str) -> None:
+def _erase_rows(store: TableStore, doomed: dict[str, DataFrame], layer: str, name: str) -> None:
     before, parts, table = store.version_of(layer, name), store.part_names(layer, name), store.read(layer, name)
-    by = next((column for column in (ORDER, ACCOUNT, PERSON) if column in table.columns), None)
-    if by is None:
-        return
-    keys = _doomed(store, persons, by)
-    if not table.join(keys, by, "left_semi").isEmpty():
-        left = table.join(keys, by, "left_anti").select(*table.columns, F.lit("all").alias(PART))
+    by = next((column for column in doomed if column in table.columns), None)
+    if by and not table.join(doomed[by], by, "left_semi").isEmpty():
+        left = table.join(doomed[by], by, "left_anti").select(*table.columns, F.lit("all").alias(PART))
         store.change_parts(layer, name, left, set(parts), before)
 
 
@@ -62,11 +63,15 @@ def erase_persons(store: TableStore, persons: DataFrame, as_of=None) -> DataFram
     tables = [(layer, name) for layer in LAYERS for name in store.tables(layer)]
     count = lambda: {table: store.read(*table).count() for table in tables}
     rows = count()
-    last = (ORDERS_TABLE, PEOPLE_TABLE)
-    for name in (None, *last):
-        for layer, table in tables:
-            if table == name if name else table not in (*last, MART_TABLE):
-                _erase_rows(store, persons, layer, table)
+    doomed = _doomed(store, persons)
+    try:
+        turn = lambda table: {ORDERS_TABLE: 1, PEOPLE_TABLE: 2}.get(table[1], 0)
+        for layer, name in sorted(tables, key=turn):
+            if name != MART_TABLE:
+                _erase_rows(store, doomed, layer, name)
+    finally:
+        for keys in doomed.values():
+            keys.unpersist()
     if store.exists("dw_gold", MART_TABLE) and store.built_from("dw_gold", MART_TABLE) != mart_sources(store, as_of):
         gold_refresh(store, as_of)
     for folder in leftover_versions(store):

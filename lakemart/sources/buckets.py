@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakemart.sources.store import PART, TableStore
 
 ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 16
+MIN_BUCKETS = 4
 FILES_PER_BUCKET = 16  # added by batches before the bucket is written anew
 
 
@@ -58,7 +58,11 @@ class Buckets:
             rows = rows.unionByName(self._read(self.loose).select(*self.keys))
         names = {row[0] for row in rows.select(self.label_of()).distinct().collect()}
         parts = [part for part in self.parts if part in self.loose or part.rsplit(f"{PART}=", 1)[1] in names]
-        return self._read(parts), set(parts)
+        stored = self._read(parts)
+        if not self.loose and stored.count() > 2 * ROWS_PER_BUCKET * len(names):  # the table has outgrown its layout
+            self.count, self.loose = 4 * self.count, self.parts
+            return self.touched(batch)
+        return stored, set(parts)
 
     def store_rows(self, rows: DataFrame, drop: set[str], notes: dict[str, str] | None = None) -> DataFrame:
         """Write rows to their buckets, in place of the dropped folders."""

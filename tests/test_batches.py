@@ -79,12 +79,24 @@ def test_a_merge_leaves_the_files_of_other_buckets_alone(spark, scratch):
     assert out.count() == 2_001 and sorted(out.columns) == ["k", "v"]
 
 
-def test_small_additions_are_gathered_up(spark, scratch):
+def test_small_additions_are_gathered_up(spark, scratch, monkeypatch):
     store = TableStore(spark, scratch)
-    for i in range(buckets.FILES_PER_BUCKET + 3):
+    monkeypatch.setattr(buckets, "FILES_PER_BUCKET", 3)
+    for i in range(7):
         out = buckets.add_new_rows(store, "dw_silver", "t", spark.createDataFrame([("a", i)], "k string, v int"), ["k"])
-    assert sorted(r.v for r in out.collect()) == list(range(buckets.FILES_PER_BUCKET + 3))
-    assert len(store.part_names("dw_silver", "t")) < 6
+    assert sorted(r.v for r in out.collect()) == list(range(7))
+    assert len(store.part_names("dw_silver", "t")) < 5
+
+
+def test_buckets_become_more_as_the_table_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    store, counts = TableStore(spark, scratch), []
+    for start in range(0, 400, 100):
+        batch = spark.range(start, start + 100).selectExpr("cast(id as string) as k")
+        assert buckets.add_new_rows(store, "dw_silver", "t", batch, ["k"]).count() == start + 100
+        counts.append(buckets.Buckets(store, "dw_silver", "t", ["k"]).count)
+    assert counts[0] == 4 and counts[-1] > 4
+    assert {part.rsplit("of", 1)[1] for part in store.part_names("dw_silver", "t") if "_part" in part} == {str(counts[-1])}
 
 
 def test_writers_that_overlap_fail_instead_of_losing_rows(spark, scratch):
