@@ -11,6 +11,7 @@ Subcommands:
   before it has stored.
 * ``sql`` - answer a SQL statement over the stored tables, named such as
   ``dw_gold.dm_vendas_clientes``.
+* ``erase`` - erase people from every stored table, bronze, silver and gold.
 * ``top-spenders`` - print the ten biggest-spending mart rows of a state.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -20,6 +21,7 @@ memory and shared folders are whatever ``spark-submit`` or the cluster sets.
 from __future__ import annotations
 
 import argparse
+import csv
 import sys
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     question = sub.add_parser("sql", help="answer a SQL statement over the stored tables")
     question.add_argument("statement")
     question.add_argument("--warehouse", required=True)
+    question.add_argument("--output", default=None, help="new folder for the answer as Parquet (default: print it as CSV)")
+
+    erase = sub.add_parser("erase", help="erase people from every stored table")
+    erase.add_argument("--persons", required=True, help="text file with one customer_unique_id per line")
+    erase.add_argument("--warehouse", required=True)
+    erase.add_argument("--as-of", default=None)
     top = sub.add_parser("top-spenders", help="the biggest-spending mart rows of a state")
     top.add_argument("--warehouse", required=True)
     top.add_argument("--state", default="SP")
@@ -55,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    from lakemart.plans import mart, refresh
+    from lakemart.plans import erasure, mart, refresh
     from lakemart.sources.store import TableStore
 
     parser = _parser()
@@ -78,7 +86,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         refresh.stored_tables(store).show(100, truncate=False)
     elif args.command == "sql":
         store.register_views()
-        spark.sql(args.statement).show(100, truncate=False)
+        answer = spark.sql(args.statement)
+        if args.output:
+            answer.write.parquet(args.output)
+        else:  # rows come one partition at a time, however many there are
+            out = csv.writer(sys.stdout)
+            out.writerow(answer.columns)
+            out.writerows(answer.toLocalIterator())
+    elif args.command == "erase":
+        persons = spark.read.text(args.persons).toDF("customer_unique_id")
+        erasure.erase_persons(store, persons, args.as_of).show(1_000, truncate=False)
+        for folder in erasure.leftover_versions(store):
+            print(f"left by an earlier run, remove it to complete the erasure: {folder}")
     else:
         mart.top_spenders(store.read("dw_gold", refresh.MART_TABLE), args.state, args.n).show(truncate=False)
     return 0

@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.sources import csv as lcsv
@@ -153,6 +154,14 @@ def test_command_line_refresh_then_question(spark, scratch, capsys):
     assert cli.main(["top-spenders", "--warehouse", warehouse, "--state", "SP", "-n", "2"], spark) == 0
     printed = capsys.readouterr().out
     assert "u8" in printed and "u2" in printed and "u1" not in printed
+    assert cli.main(["sql", "SELECT id, 'a, b' AS t FROM range(150)", "--warehouse", warehouse], spark) == 0
+    assert capsys.readouterr().out.splitlines()[::150] == ["id,t", '149,"a, b"']
+    assert cli.main(["sql", """SELECT customer_unique_id, total_gasto, categoria_mais_comprada
+                               FROM dw_gold.dm_vendas_clientes WHERE estado_cliente = 'SP'
+                               ORDER BY total_gasto DESC NULLS FIRST, categoria_mais_comprada LIMIT 10""",
+                     "--warehouse", warehouse, "--output", f"{scratch}/answer"], spark) == 0
+    answer = spark.read.parquet(f"{scratch}/answer").collect()
+    assert sorted(map(tuple, answer), key=_sort_key) == sorted(golden.EXPECTED_TOP_SPENDERS, key=_sort_key)
     with pytest.raises(Exception, match="no silver recipe"):
         cli.main(["silver-table", "--warehouse", warehouse, "--table", "unknown"], spark)
     # Rebuilding one silver table and then the mart gives the same mart.
@@ -174,3 +183,45 @@ def test_line_ends_long_fields_and_dotted_names_read_alike_from_every_container(
         found = lcsv.read_export_text(spark, f"{scratch}/{name}")
         assert found.columns == ["a.b", "score"], name
         assert sorted(map(tuple, found.collect())) == [('x, "y"', "1"), ("z" * 200_000, "2")], name
+
+
+def test_large_files_are_read_by_many_tasks_unless_records_span_lines(spark, scratch):
+    plain = "id,note\n" + "".join(f'{i},"said ""{i}"", twice"\n' for i in range(5_000))
+    broken = plain + '5000,"two\nlines"\n'
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, text, split in (("plain", plain, True), ("broken", broken, False), ("blank", plain + " \n", False)):
+            path = f"{scratch}/{name}.csv"
+            with open(path, "w", newline="") as file:
+                file.write(text)
+            if name != "blank":
+                df = lcsv.read_csv_text(spark, path)
+                assert (df.select(F.spark_partition_id()).distinct().count() > 3) == split
+                assert rows(df) == rows(lcsv.read_csv_text(spark, path, multi_line=True))
+            assert lcsv.one_record_per_line(spark, path) == split
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_declared_schema_reads_windows_line_ends(spark, scratch):
+    path = f"{scratch}/windows.csv"
+    with open(path, "w", newline="") as file:
+        file.write('order_id,payment_value\r\na,1.5\r\n"b, c",\r\nd,x\r\n')
+    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("payment_value", T.DoubleType())])
+    lcsv.check_header(spark, path, ["order_id", "payment_value"])
+    got = lcsv.read_csv_with_schema(spark, path, schema)
+    assert got.schema.simpleString() == schema.simpleString()
+    assert rows(got) == [("a", 1.5), ("b, c", None), ("d", None)]
+
+
+def test_archives_are_opened_in_place_or_handed_over(spark, scratch, monkeypatch):
+    path = f"{scratch}/t.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("t.csv", "a,b\n" + "".join(f"{i},x\n" for i in range(100)))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    opened = lcsv.read_zip_csv_text(spark, path)
+    assert "null AS content" in plan(opened)
+    monkeypatch.setattr(lcsv, "_opens", lambda path: False)
+    handed = lcsv.read_zip_csv_text(spark, path)
+    assert "null AS content" not in plan(handed)
+    assert rows(opened) == rows(handed) and opened.count() == 100
