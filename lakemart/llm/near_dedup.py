@@ -195,13 +195,31 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD,
             .withColumn("kept", F.coalesce(F.col("doc") == F.col("component"), F.lit(True))))
 
 
+def _with_keys(documents: DataFrame) -> DataFrame:
+    """Each row packed as ``row``, with a ``key`` that tells different texts apart: its id, where that is enough.
+
+    Rows of an id that stands for several texts get keys of their own, far below all usual ids.
+    """
+    text = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    packed = documents.select(F.struct(*(documents[f"`{c}`"] for c in documents.columns)).alias("row"),
+                              documents["doc_id"].cast("long").alias("key"), text.alias("hash"))
+    several = stored_copy(packed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+                          .where("least != most and key is not null").select(F.col("key").alias("shared")), "shared-ids")
+    if several.isEmpty():
+        return packed.drop("hash")
+    own = F.shiftrightunsigned(F.xxhash64("key", "hash"), 2) - F.lit(2**63 - 1)
+    return packed.join(several, F.col("key") == F.col("shared"), "left").select(
+        "row", F.when(F.col("shared").isNull(), F.col("key")).otherwise(own).alias("key"))
+
+
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents without all but one of each near-duplicate group; rows stay unchanged.
 
-    Of rows with an equal ``doc_id``, one is kept.
+    Rows that share a ``doc_id`` but not a text are documents of their own; of rows
+    that share both, one is kept. Rows without an id always stay.
     """
-    dropped = near_duplicates(documents, threshold).where("not kept").select("doc").distinct()
-    ids = documents["doc_id"]
-    kept = documents.join(dropped, ids == dropped["doc"], "left_anti")
-    known = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.unionByName(kept.where("doc_id is null"))
+    rows = _with_keys(documents)
+    dropped = near_duplicates(rows, threshold, "key", F.col("row.text")).where("not kept").select("doc").distinct()
+    kept = rows.join(dropped, F.col("key") == F.col("doc"), "left_anti")
+    known = kept.where("key is not null").dropDuplicates(["key"])
+    return known.unionByName(kept.where("key is null")).select("row.*")

@@ -148,17 +148,17 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end: int, tokens
 
 
 def stored_order(documents: DataFrame) -> DataFrame:
-    """Documents just read from Parquet files, with their place in the files' order as ``position``."""
+    """``doc_id`` and ``text`` of documents just read from Parquet files, and their place in the files' order."""
     # Names of one write are equally long until the part number outgrows its digits.
     name = F.col("_metadata.file_name")
-    rows = documents.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = documents.select("doc_id", "text", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
     starts, total = [], 0
     for file, count in sorted(map(tuple, rows.groupBy("_file").count().collect()), key=lambda x: (len(x[0]), x[0])):
         starts.append((file, total))
         total += count
     starts = documents.sparkSession.createDataFrame(starts, "_file string, _start long")
     return rows.join(F.broadcast(starts), "_file").select(
-        *(F.col(f"`{c}`") for c in documents.columns), (F.col("_start") + F.col("_row")).alias("position"))
+        "doc_id", "text", (F.col("_start") + F.col("_row")).alias("position"))
 
 
 def pack_documents(documents: DataFrame, tokens: int = TOKENS, end: int = END,

@@ -4,7 +4,7 @@ The tokenizers used here never merge a visible character with the white space
 after it, or a letter or digit with the full stop or comma after it, so a text's
 ids are those of its pieces cut at such breaks. Pieces repeat far more often
 than texts do: each worker encodes a new piece once and looks the others up. New
-pieces are encoded many at a time, as one text with a mark after each.
+pieces that are a plain word go to the tokenizer's model directly.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?=[ \n.,])(?:(?<=[^\W_])|(?<=\S)(?=[ \n]))")
-_MARK = "\n\x01"  # white space and a control character: no token reaches across it
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+_WORD = re.compile(f" [{_LETTERS}]+")
 _KNOWN_PIECES = 900_000
-_PIECES_AT_ONCE = 1000
 _TEXTS_AT_ONCE = 200
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -37,7 +38,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        *self.mark_start, self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.start, self.letters = self._spelling()
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -48,20 +49,31 @@ class Encoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
+    def _spelling(self) -> tuple[str, dict[int, str] | None]:
+        """How the model spells the space before a word and each letter; none if words need the whole tokenizer."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None or any(_WORD.fullmatch(f" {token.content.strip()}")
+                                   for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return "", None
+
+        def spelt(text: str) -> str:
+            return "|".join(word for word, _ in splitter.pre_tokenize_str(
+                normalizer.normalize_str(text) if normalizer else text))
+
+        word = spelt(" a")
+        letters = {ord(c): spelt(f" a{c}").removeprefix(word) for c in _LETTERS}
+        start = word.removesuffix(letters[ord("a")])
+        return start, letters if spelt(f" {_LETTERS}") == start + _LETTERS.translate(letters) else None
+
     def _learn(self, new: set[str]) -> None:
-        """Encode pieces not known yet. Only those that begin with white space can follow a mark."""
-        joined = [piece for piece in new if piece.startswith((" ", "\n")) and _MARK[-1] not in piece]
-        groups = [joined[first:first + _PIECES_AT_ONCE] for first in range(0, len(joined), _PIECES_AT_ONCE)]
-        marked = [_MARK.join([*group, ""]) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            marks, data = np.flatnonzero(ids == self.mark), ids.tobytes()
-            starts = 4 * np.append(0, marks[:-1] + 1)
-            ends = 4 * (marks - len(self.mark_start))
-            for piece, start, end in zip(group, starts.tolist(), ends.tolist(), strict=True):
-                self.known[piece] = data[start:end]
-        single = list(new.difference(joined))
-        for piece, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+        """Encode pieces not known yet."""
+        words = list(filter(_WORD.fullmatch, new)) if self.letters else []
+        spell = self.tokenizer.model.tokenize
+        for piece in words:
+            found = spell(self.start + piece[1:].translate(self.letters))
+            self.known[piece] = pack("<%dI" % len(found), *[token.id for token in found])
+        others = list(new.difference(words))
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:

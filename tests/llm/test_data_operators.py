@@ -112,6 +112,23 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(len(shards) == 1 for shards in of_text.values())
 
 
+def test_long_null_and_much_copied_texts_leave_shards_even(spark):
+    rows = [(i, None if i % 50 == 0 else f"{i} " * (1 + (i * i) % 900), f"s{i % 3}", None, "") for i in range(1_500)]
+    fair = sum(len(row[1] or "") + 16 for row in rows) / 30
+    rows += [(2_000 + i, "long " * int(fair * share / 5), "s0", "en", "") for i, share in enumerate((0.9, 0.6, 0.5, 0.4))]
+    rows += [(3_000 + i, "copied " * int(fair * 0.1 / 7), "s1", "en", "") for i in range(8)]  # together most of a shard
+    rows += [(4_000 + i, "everywhere " * 2, "s2", "en", "") for i in range(int(fair / 25))]  # more than one
+    found = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows)
+    sizes, shards_of = Counter(), {}
+    text_of = {row[0]: row[1] for row in rows}
+    for row in found:
+        sizes[row["shard"]] += row["size"]
+        shards_of.setdefault(text_of[row["doc_id"]], set()).add(row["shard"])
+    assert len(sizes) == 40 and max(sizes.values()) < 1.04 * sum(sizes.values()) / 40 < 1.08 * min(sizes.values())
+    assert [text[:10] for text, shards in shards_of.items() if len(shards) > 1] == ["everywhere"]
+
+
 def test_search_matches_brute_force_with_ties_and_odd_vectors(spark):
     values = np.random.default_rng(3).normal(0, 0.3, (300, 9))
     values[50:90] = values[50]

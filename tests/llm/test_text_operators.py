@@ -177,3 +177,15 @@ def test_operators_take_an_empty_table(spark, corpus):
     assert line_dedup.drop_shared_lines(empty).count() == 0
     assert katz.katz_scores(empty, F.lit(True)).count() == 0
     assert quality.keep_good(empty).count() == 0
+
+
+def test_texts_that_share_an_id_are_not_lost(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (2, text + " more"), (2, "a text of its own, under the same id"), (2, None), (3, "alone"),
+            (3, "alone"), (None, text)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(
+        [(*row, "x", "y") for row in rows], "doc_id long, text string, key string, hash string")).collect()
+    texts = sorted((row.doc_id or 0, row.text or "") for row in kept)
+    assert len([t for _, t in texts if t.startswith("word0")]) == 2  # one of the group, and the row without an id
+    assert [t for t in texts if not t[1].startswith("word0")] == [
+        (2, ""), (2, "a text of its own, under the same id"), (3, "alone")]
