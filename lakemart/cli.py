@@ -4,6 +4,9 @@ Subcommands:
 
 * ``refresh`` - landing CSV exports to bronze, the nine silver tables and the
   gold mart, stored below ``--warehouse``; prints the stored row counts.
+  With ``--max-loss 0.1`` a load in which any table has lost more than that
+  share of its rows is refused: nothing is replaced, and the exit code is 1.
+* ``merge`` - load all export files of one folder into one bronze table.
 * ``silver-table`` - rebuild one silver table from its bronze table; an
   unknown table name is an error (non-zero exit).
 * ``gold`` - rebuild the customer sales mart from the stored silver tables.
@@ -35,6 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--warehouse", required=True, help="shared folder holding the three layers")
     refresh.add_argument("--as-of", default=None, help="reference date of recency (default: today)")
     refresh.add_argument("--parallel-tables", type=int, default=4)
+    refresh.add_argument("--max-loss", type=float, default=None,
+                         help="largest share of its rows that a table may lose (default: not checked)")
+    merge = sub.add_parser("merge", help="load the export files of one folder into one bronze table")
+    merge.add_argument("--exports", required=True, help="folder of CSV exports, which names the table")
+    merge.add_argument("--warehouse", required=True)
     table = sub.add_parser("silver-table", help="rebuild one silver table from bronze")
     table.add_argument("--warehouse", required=True)
     table.add_argument("--table", required=True, help="raw table name, such as shop_orders")
@@ -63,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    from lakemart.plans import erasure, mart, refresh
+    from lakemart.plans import erasure, guard, mart, refresh
+    from lakemart.sources import landing
     from lakemart.sources.store import TableStore
 
     parser = _parser()
@@ -72,7 +81,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         parser.error("the bronze stage needs --landing")
     spark = spark or SparkSession.builder.appName(f"lakemart-{args.command}").getOrCreate()
     store = TableStore(spark, args.warehouse)
-    if args.command == "refresh":
+    if args.command == "refresh" and args.max_loss is not None:
+        load = guard.guarded_refresh(store, landing.read_landing(spark, args.landing), args.max_loss, args.as_of)
+        for table in load:
+            print(f"{table.table_name}: {table.stored_rows} rows stored before, {table.new_rows} in the load")
+        refused = guard.too_small(load, args.max_loss)
+        if refused:
+            print(f"load refused, nothing replaced; too few rows in {', '.join(refused)}", file=sys.stderr)
+            return 1
+    elif args.command == "merge":
+        out = landing.merge_exports(store, args.exports)
+        print(f"{out.count()} rows in columns {', '.join(out.columns)}")
+    elif args.command == "refresh":
         refresh.warehouse_refresh(store, args.landing, args.as_of, args.parallel_tables).show(100, truncate=False)
     elif args.command == "silver-table":
         store.create_layers()

@@ -20,9 +20,9 @@ from lakemart.config import resolve_as_of
 from lakemart.operators import audits, geo, sketches
 from lakemart.operators.cleaning import clean_table as clean_table_op
 from lakemart.operators.cleaning import dedup_rows as dedup_rows_op
-from lakemart.plans import analysis, mart, preference, refresh, reports
+from lakemart.plans import analysis, mart, preference, publication, recommendations, refresh, reports
 from lakemart.plans.silver import RECIPES, SilverTables, StoredSilverTables
-from lakemart.session import new_run_folder
+from lakemart.session import new_run_folder, stored_copy
 from lakemart.sources.raw import RawTables, read_raw
 from lakemart.sources.store import TableStore
 
@@ -465,6 +465,27 @@ def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_score.review_score_model(s.reviews, s.orders, s.items, s.products)
 
 
+def freight_quotes(spark: SparkSession, data_dir: str, test_suffixes: str = "ef") -> DataFrame:
+    """Freight quotes for held-out items, learned from the others.
+
+    Held-out items are those of orders whose id ends in one of ``test_suffixes``.
+    """
+    from lakemart.models import freight
+
+    s = _silver(spark, data_dir)
+    features = freight.freight_features(s.items, s.orders, customer_locations(spark, data_dir), s.products, s.sellers,
+                                        geo.zip_centroids(s.geolocation))
+    return freight.freight_quotes(features, F.substring("order_id", -1, 1).isin(list(test_suffixes)))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, first_week: str = "2023-07-31", weeks: int = 8) -> DataFrame:
+    """Items expected to sell per category in each of the ``weeks`` weeks from ``first_week`` on."""
+    from lakemart.models import demand
+
+    s = _silver(spark, data_dir)
+    return demand.demand_forecast(demand.weekly_sales(s.orders, s.items, s.products), first_week, weeks)
+
+
 # -- sales reports -----------------------------------------------------------------------
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,3 +535,23 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of review messages and how much they mark low scores."""
     return analysis.review_complaint_words(_silver(spark, data_dir).reviews)
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per late order and seller: whether the seller, the carrier or both made it late."""
+    s = _silver(spark, data_dir)
+    return analysis.late_delivery_causes(reports.late_deliveries(s.orders), s.orders, s.items)
+
+
+def anonymised_orders(spark: SparkSession, data_dir: str, min_buyers: int = 10) -> DataFrame:
+    """Orders without ids, by month and an area that at least ``min_buyers`` buyers share."""
+    s = _silver(spark, data_dir)
+    return publication.anonymised_orders(s.orders, s.customers, s.payments, min_buyers)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, suggestions: int = 10) -> DataFrame:
+    """Per person the products to suggest, from what is bought together with their past products."""
+    s = _silver_reused(spark, data_dir, ("order_lines",))
+    bought = stored_copy(recommendations.bought_products(s.customers, s.orders, s.items), "bought-products")
+    pairs = analysis.products_bought_together(s.items)
+    return recommendations.product_recommendations(bought, s.items, pairs, suggestions)

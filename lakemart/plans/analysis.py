@@ -108,3 +108,25 @@ def review_complaint_words(reviews: DataFrame) -> DataFrame:
               .groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("low").alias("low_reviews")))
     return counts.select("word", "reviews", "low_reviews",
                          (F.col("low_reviews") / F.col("reviews") / F.nullif(share, F.lit(0.0))).alias("lift"))
+
+
+def late_delivery_causes(late: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per late order and seller in it: whether the seller, the carrier or both made it late.
+
+    ``late`` holds the late orders with their ``days_late`` (``reports.late_deliveries``).
+    ``handover_delay`` is how many days after the seller's latest shipping limit the
+    carrier took the order, negative if before. The seller alone is the cause if
+    the order had been on time without that delay. A late order without items has
+    one row without a seller.
+    """
+    days_late = late.groupBy("order_id").agg(F.max("days_late").alias("days_late"))
+    handed_over = orders.where(F.col("delivered") == 1).groupBy("order_id").agg(
+        F.min("order_delivered_carrier_date").alias("handed_over"))
+    limits = items.groupBy("order_id", "seller_id").agg(F.max("shipping_limit_date").alias("limit"))
+    delay = F.col("handover_delay")
+    cause = (F.when(delay.isNull(), "unknown").when(delay <= 0, "carrier")
+             .when(delay >= F.col("days_late"), "seller").otherwise("both"))
+    return (days_late.join(handed_over, "order_id", "left").join(limits, "order_id", "left")
+            .select("order_id", "seller_id", "days_late",
+                    calendar_days_between("limit", "handed_over").alias("handover_delay"))
+            .withColumn("cause", cause))

@@ -394,3 +394,32 @@ LEFT JOIN (SELECT d.customer_unique_id, min(d.day) AS next_day FROM person_days
 GROUP BY 1""", person_days="""SELECT DISTINCT a.customer_unique_id, CAST(o.order_purchase_timestamp AS DATE) AS day
 FROM silver_orders o JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM silver_customers) a
   ON o.customer_id = a.customer_id WHERE o.order_purchase_timestamp IS NOT NULL""")
+
+LATE_DELIVERY_CAUSES = with_ctes(f"""SELECT order_id, seller_id, days_late, handover_delay,
+    CASE WHEN handover_delay IS NULL THEN 'unknown' WHEN handover_delay <= 0 THEN 'carrier'
+         WHEN handover_delay >= days_late THEN 'seller' ELSE 'both' END AS cause
+FROM (SELECT l.order_id, i.seller_id, l.days_late, {days('i.latest', 'h.taken')} AS handover_delay
+      FROM (SELECT order_id, max({days('order_estimated_delivery_date', 'order_delivered_customer_date')}) AS days_late
+            FROM silver_orders WHERE delivered = 1 GROUP BY order_id) l
+      LEFT JOIN (SELECT order_id, min(order_delivered_carrier_date) AS taken
+                 FROM silver_orders WHERE delivered = 1 GROUP BY order_id) h USING (order_id)
+      LEFT JOIN (SELECT order_id, seller_id, max(shipping_limit_date) AS latest
+                 FROM silver_order_items GROUP BY order_id, seller_id) i USING (order_id)
+      WHERE l.days_late >= 1)""")
+
+PRODUCT_RECOMMENDATIONS = with_ctes("""SELECT customer_unique_id, rank, product_id, strength, because_of
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY strength DESC, sold DESC, product_id) AS rank
+      FROM (SELECT b.customer_unique_id, p.other AS product_id, max(p.orders) AS strength,
+                   min(struct_pack(weakness := -p.orders, product := b.product_id)).product AS because_of
+            FROM bought b JOIN pairs p ON b.product_id = p.product_id
+            WHERE NOT EXISTS (SELECT 1 FROM bought o
+                              WHERE o.customer_unique_id = b.customer_unique_id AND o.product_id = p.other)
+            GROUP BY b.customer_unique_id, p.other)
+      JOIN (SELECT product_id, count(DISTINCT order_id) AS sold FROM silver_order_items GROUP BY product_id)
+        USING (product_id))
+WHERE rank <= 10""", bought="""SELECT DISTINCT c.customer_unique_id, i.product_id
+FROM silver_customers c JOIN silver_orders o ON c.customer_id = o.customer_id
+JOIN silver_order_items i ON i.order_id = o.order_id""", pairs="""SELECT a.product_id, b.product_id AS other,
+    count(DISTINCT a.order_id) AS orders
+FROM silver_order_items a JOIN silver_order_items b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id""")

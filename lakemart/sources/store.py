@@ -50,6 +50,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: dict[tuple[str, str], list[str]] = {}
+        self._staged: set[str] = set()
 
     # -- file system helpers -------------------------------------------------
     def _path(self, path: str):
@@ -202,20 +203,34 @@ class TableStore:
         ``built_from`` optionally records what the version was computed from
         (read back with ``built_from``), written before the commit marker.
         """
-        base = self.table_dir(layer, name)
-        version = self._new_version()
-        path = f"{base}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        path = self.stage(layer, name, df)
         if built_from is not None:
             self._write_text(f"{path}/{SOURCES_FILE}", "\n".join(built_from) + "\n")
+        return self.publish(layer, name, path)
+
+    def stage(self, layer: str, name: str, df: DataFrame) -> str:
+        """Write ``df`` as a version that readers do not see until it is published; returns its folder."""
+        path = f"{self.table_dir(layer, name)}/{self._new_version()}"
+        self._staged.add(path)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def publish(self, layer: str, name: str, path: str) -> DataFrame:
+        """Make a staged version the table, and return it read back."""
         self._commit(path)
-        earlier = self._written.setdefault((layer, name), [])
-        for old in earlier:
+        self._staged.discard(path)
+        for old in self._written.get((layer, name), []):
             self._delete(old)
         self._written[(layer, name)] = [path]
-        log.info("stored %s.%s as %s", layer, name, version)
+        log.info("stored %s.%s as %s", layer, name, path.rsplit("/", 1)[-1])
         return self.spark.read.parquet(path)
 
+    def discard(self, path: str) -> None:
+        """Remove a version that this store has staged and not published."""
+        if path in self._staged:
+            self._staged.discard(path)
+            self._delete(path)
+
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to ``layer.name`` without rewriting its stored rows.
 
