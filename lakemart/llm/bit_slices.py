@@ -23,7 +23,8 @@ from lakemart.session import stored_copy
 SCALE = 64
 TOP = 20
 BLOCK = 65_536  # vectors in an index block
-QUERIES = 128  # in one unit of work
+BUNDLES = 64  # of queries; each is sent to every block, and each block to every bundle
+FEWEST_QUERIES, MOST_QUERIES = 128, 65_536  # in a bundle
 
 
 def quantise(vectors: list[list[float]]) -> np.ndarray:
@@ -119,12 +120,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["number", "block"])
 
 
-def _group_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The queries of one partition as a single value."""
+    ids, vectors = [], []
     for batch in batches:
-        for start in range(0, len(batch), QUERIES):
-            own = batch.slice(start, QUERIES)
-            content = pickle.dumps((own.column(0).to_pylist(), quantise(own.column(1).to_pylist())))
-            yield pa.record_batch([pa.array([content])], ["queries"])
+        ids += batch.column(0).to_pylist()
+        vectors += list(quantise(batch.column(1).to_pylist()))
+    if ids:
+        yield pa.record_batch([pa.array([pickle.dumps((ids, vectors))])], ["queries"])
 
 
 def _search(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
@@ -150,12 +153,15 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFr
     rows = usable.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     parts = max(1, -(-rows.count() // BLOCK))
     index = stored_copy(rows.repartition(parts, "vec_id").mapInArrow(_index, "number int, block binary"), "bit-slices")
-    queries = stored_copy(usable.where(is_query).select("vec_id", F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
-                          .mapInArrow(_group_queries, "queries binary"), "bit-slice-queries")
+    queries = usable.where(is_query).select("vec_id", F.col("embedding").cast("array<double>"))
+    queries = stored_copy(queries.dropDuplicates(["vec_id"]), "queries")
+    size = min(MOST_QUERIES, max(FEWEST_QUERIES, -(-queries.count() // BUNDLES)))
+    bundles = max(1, -(-queries.count() // size))
+    queries = stored_copy(queries.repartition(bundles, "vec_id").mapInArrow(_bundle, "queries binary"), "query-bundles")
     last = index.agg(F.max("number")).head()[0] or 0
-    # Every group of queries meets every block; the units of work are dealt out evenly.
+    # Every bundle of queries meets every block; the units of work are dealt out evenly.
     units = queries.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(index, "number")
-    found = (units.select("block", "queries").repartition(max(1, min(10_000, queries.count() * (last + 1))))
+    found = (units.select("block", "queries").repartition(max(1, min(100_000, bundles * (last + 1))))
              .mapInArrow(lambda batches: _search(batches, top), "query_id long, vec_id long, score long"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)

@@ -137,10 +137,14 @@ def _lines_to_drop(documents: DataFrame, min_chars: int, min_documents: int) ->
     shards = max(1, -(-shared.count() // LINES_PER_SHARD))
     shard = F.pmod(F.xxhash64("line"), F.lit(shards)).alias("shard")
     index = shared.select("*", shard).groupBy("shard").applyInArrow(_build, "shard long, index binary")
-    parts = max(1, -(-lines.count() // (shards * PROBES_PER_TASK)))
-    index = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    part = F.pmod(F.xxhash64("doc"), F.lit(parts)).cast("int").alias("part")
-    found = (index.groupBy("shard", "part").cogroup(lines.select("*", shard, part).groupBy("shard", "part"))
+    # A very common line makes its own shard's probes many, so each shard is split by its own count.
+    parts = lines.groupBy(shard).agg(F.ceil(F.count("*") / PROBES_PER_TASK).cast("int").alias("parts"))
+    parts = F.broadcast(stored_copy(parts, "line-shards"))  # a row per shard, each of up to 500,000 lines
+    index = index.join(parts, "shard").select("shard", "index", F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    lines = lines.select("*", shard).join(parts, "shard").withColumn(
+        "part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    found = (index.groupBy("shard", "part").cogroup(lines.groupBy("shard", "part"))
              .applyInArrow(_probe, "doc long, line long"))
     return found.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
