@@ -38,6 +38,8 @@ CASES = {
     "jdbc_roundtrip": (jobs.jdbc_roundtrip, sql.SILVER_TABLES["silver_customers"]),
     "monthly_sales": (jobs.monthly_sales, sql.MONTHLY_SALES),
     "seller_scorecard": (jobs.seller_scorecard, sql.SELLER_SCORECARD),
+    "late_delivery_causes": (jobs.late_delivery_causes, sql.LATE_DELIVERY_CAUSES),
+    "product_recommendations": (jobs.product_recommendations, sql.PRODUCT_RECOMMENDATIONS),
     "cohort_retention": (jobs.cohort_retention, sql.COHORT_RETENTION),
 }
 SILVER = {
