@@ -126,8 +126,7 @@ def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, distinct rows and rows after silver cleaning."""
     raw = RawTables(spark, data_dir)
-    silver = SilverTables(raw)
-    return audits.duplicate_audit({n: raw.table(n) for n in RECIPES}, {n: silver.table(n) for n in RECIPES})
+    return audits.duplicate_audit({n: raw.table(n) for n in RECIPES}, RECIPES)
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ audit costs one scan per table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import coerce_timestamp
+from lakemart.session import stored_copy
 
 
 def timestamp_parse_failures(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -33,27 +35,22 @@ def timestamp_parse_failures(df: DataFrame, table_name: str, columns: Sequence[s
         F.col("r.non_null").cast("long").alias("non_null"), F.col("r.unparsed").cast("long").alias("unparsed"))
 
 
-def row_counts(tables: Mapping[str, DataFrame], metric: str) -> DataFrame:
-    """``(table_name, metric, value)`` with the row count of each table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(name).alias("table_name"), F.lit(metric).alias("metric"), "value")
-        for name, df in tables.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def duplicate_audit(raw: Mapping[str, DataFrame],
+                    recipes: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Per raw table: rows, rows distinct over all columns, rows after silver cleaning.
 
-
-def duplicate_audit(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw table: rows, rows distinct over all columns, rows after silver cleaning."""
-    stacked = (
-        row_counts(raw, "raw_rows")
-        .unionByName(row_counts({k: v.distinct() for k, v in raw.items()}, "distinct_rows"))
-        .unionByName(row_counts(silver, "silver_rows"))
-    )
-    return stacked.groupBy("table_name").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
-          for m in ("raw_rows", "distinct_rows", "silver_rows")])
+    Each table is scanned once. Its distinct rows are stored with how often they
+    occur, and only those are cleaned.
+    """
+    parts = []
+    for name, table in raw.items():
+        rows = stored_copy(table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_rows")), "distinct-rows")
+        silver_rows = recipes[name](rows.drop("_rows")).select(F.count(F.lit(1))).scalar()
+        parts.append(rows.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
+                              F.count(F.lit(1)).alias("distinct_rows"))
+                     .select(F.lit(name).alias("table_name"), "raw_rows", "distinct_rows",
+                             silver_rows.alias("silver_rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_rows(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str,
