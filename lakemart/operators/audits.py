@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import coerce_timestamp
-from lakemart.session import stored_copy
 
 
 def timestamp_parse_failures(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -36,20 +35,22 @@ def timestamp_parse_failures(df: DataFrame, table_name: str, columns: Sequence[s
 
 
 def duplicate_audit(raw: Mapping[str, DataFrame],
-                    recipes: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+                    recipes: Mapping[str, Callable[..., DataFrame]]) -> DataFrame:
     """Per raw table: rows, rows distinct over all columns, rows after silver cleaning.
 
-    Each table is scanned once. Its distinct rows are stored with how often they
-    occur, and only those are cleaned.
+    Each table is scanned once: repeated rows are counted and merged, then
+    cleaned, and merged again where cleaning has made them equal.
     """
+    count = F.count(F.lit(1))
     parts = []
     for name, table in raw.items():
-        rows = stored_copy(table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_rows")), "distinct-rows")
-        silver_rows = recipes[name](rows.drop("_rows")).select(F.count(F.lit(1))).scalar()
-        parts.append(rows.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
-                              F.count(F.lit(1)).alias("distinct_rows"))
-                     .select(F.lit(name).alias("table_name"), "raw_rows", "distinct_rows",
-                             silver_rows.alias("silver_rows")))
+        distinct = table.groupBy(*table.columns).agg(count.alias("_rows"))
+        cleaned = recipes[name](distinct, drop_repeats=False)
+        merged = cleaned.groupBy(*(c for c in cleaned.columns if c != "_rows")).agg(
+            F.sum("_rows").alias("_rows"), count.alias("_distinct"))
+        parts.append(merged.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
+                                F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+                                count.alias("silver_rows")).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,9 +2,9 @@
 
 Each recipe is a pure ``DataFrame -> DataFrame`` function: per-row cleaning
 (normalised text, parsed timestamps, padded zip codes, the delivered flag)
-followed by whole-row deduplication. Cleaning runs before deduplication, so
-rows that differ only in spelling merge. Silver tables keep the raw table
-names.
+followed by whole-row deduplication, unless ``drop_repeats`` is off. Cleaning
+runs before deduplication, so rows that differ only in spelling merge. Silver
+tables keep the raw table names.
 """
 
 from __future__ import annotations
@@ -26,16 +26,16 @@ ORDER_TIMESTAMPS = (
 REVIEW_TIMESTAMPS = ("review_creation_date", "review_answer_timestamp")
 
 
-def silver_customers(raw: DataFrame) -> DataFrame:
+def silver_customers(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Pad zip prefixes, normalise city spelling, drop repeated rows.
 
     State is not normalised, so ``'sp'`` and ``' SP'`` stay as they are.
     """
     padded = raw.withColumn("customer_zip_code_prefix", pad_zip_prefix("customer_zip_code_prefix"))
-    return clean_table(padded, text_columns=["customer_city"], drop_repeats=True)
+    return clean_table(padded, text_columns=["customer_city"], drop_repeats=drop_repeats)
 
 
-def silver_orders(raw: DataFrame, date_layout: str | None = None) -> DataFrame:
+def silver_orders(raw: DataFrame, date_layout: str | None = None, drop_repeats: bool = True) -> DataFrame:
     """Flag delivery, parse the five dates, normalise status, drop repeated rows.
 
     The flag is set from the raw delivery text before any parsing, so a
@@ -43,46 +43,46 @@ def silver_orders(raw: DataFrame, date_layout: str | None = None) -> DataFrame:
     """
     flagged = raw.withColumn("delivered", delivered_flag("order_delivered_customer_date"))
     return clean_table(flagged, text_columns=["order_status"],
-                       timestamp_columns=ORDER_TIMESTAMPS, drop_repeats=True, date_layout=date_layout)
+                       timestamp_columns=ORDER_TIMESTAMPS, drop_repeats=drop_repeats, date_layout=date_layout)
 
 
-def silver_order_items(raw: DataFrame) -> DataFrame:
+def silver_order_items(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Parse the shipping limit and drop repeated rows."""
-    return clean_table(raw, timestamp_columns=["shipping_limit_date"], drop_repeats=True)
+    return clean_table(raw, timestamp_columns=["shipping_limit_date"], drop_repeats=drop_repeats)
 
 
-def silver_payments(raw: DataFrame) -> DataFrame:
+def silver_payments(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Normalise the payment type and drop repeated rows."""
-    return clean_table(raw, text_columns=["payment_type"], drop_repeats=True)
+    return clean_table(raw, text_columns=["payment_type"], drop_repeats=drop_repeats)
 
 
-def silver_reviews(raw: DataFrame) -> DataFrame:
+def silver_reviews(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Parse creation and answer timestamps and drop repeated rows.
 
     Titles and messages pass through byte for byte.
     """
-    return clean_table(raw, timestamp_columns=REVIEW_TIMESTAMPS, drop_repeats=True)
+    return clean_table(raw, timestamp_columns=REVIEW_TIMESTAMPS, drop_repeats=drop_repeats)
 
 
-def silver_products(raw: DataFrame) -> DataFrame:
+def silver_products(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Normalise category names and drop repeated rows."""
-    return clean_table(raw, text_columns=["product_category_name"], drop_repeats=True)
+    return clean_table(raw, text_columns=["product_category_name"], drop_repeats=drop_repeats)
 
 
-def silver_sellers(raw: DataFrame) -> DataFrame:
+def silver_sellers(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Normalise city spelling and drop repeated rows (zip stays an integer)."""
-    return clean_table(raw, text_columns=["seller_city"], drop_repeats=True)
+    return clean_table(raw, text_columns=["seller_city"], drop_repeats=drop_repeats)
 
 
-def silver_geolocation(raw: DataFrame) -> DataFrame:
+def silver_geolocation(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Normalise city spelling and drop repeated rows (points merge)."""
-    return clean_table(raw, text_columns=["geolocation_city"], drop_repeats=True)
+    return clean_table(raw, text_columns=["geolocation_city"], drop_repeats=drop_repeats)
 
 
-def silver_category_translation(raw: DataFrame) -> DataFrame:
+def silver_category_translation(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Normalise both names and drop repeated rows."""
     return clean_table(raw, text_columns=["product_category_name", "product_category_name_english"],
-                       drop_repeats=True)
+                       drop_repeats=drop_repeats)
 
 
 # Raw table name -> recipe. Silver tables are stored under the raw name.
