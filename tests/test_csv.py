@@ -196,13 +196,32 @@ def test_large_files_are_read_by_many_tasks_unless_records_span_lines(spark, scr
                 file.write(text)
             if name != "blank":
                 df = lcsv.read_csv_text(spark, path)
-                assert (df.select(F.spark_partition_id()).distinct().count() > 3) == split
+                assert df.select(F.spark_partition_id()).distinct().count() > 3
                 assert rows(df) == rows(lcsv.read_csv_text(spark, path, multi_line=True))
             assert lcsv.one_record_per_line(spark, path) == split
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_records_that_run_over_blocks_are_read_whole_by_many_tasks(spark, scratch):
+    # Made-up notes: line breaks of both kinds, quotes, blank lines, and one note longer than several blocks.
+    notes = ["plain", 'said ""no""\r\nand left', "\n \n", ',"",\n""', "long\n" * 900, ""]
+    text = "id,note,end\n" + "".join(f'{i},"{notes[i % 6]}",{i}\n' for i in range(3_000) if i % 6 != 4 or i == 1_000)
+    sound, stray = f"{scratch}/sound.csv", f"{scratch}/stray.csv"
+    for path, more in ((sound, ""), (stray, '3001,5" wide,1\n3002,6" wide,"a\nb"\n')):
+        with open(path, "w", newline="") as file:
+            file.write(text + more)
+    try:
+        for size in (1_000, 1_777, 20_011):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            df = lcsv.read_csv_text(spark, sound)
+            assert df.select(F.spark_partition_id()).distinct().count() > 2
+            assert rows(df) == rows(lcsv.read_csv_text(spark, sound, multi_line=True))
+        assert rows(lcsv.read_csv_text(spark, stray)) == rows(lcsv.read_csv_text(spark, stray, multi_line=True))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_declared_schema_reads_windows_line_ends(spark, scratch):
     path = f"{scratch}/windows.csv"
     with open(path, "w", newline="") as file:
