@@ -222,6 +222,14 @@ def test_records_that_run_over_blocks_are_read_whole_by_many_tasks(spark, scratc
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_packed_export_is_parsed_once(spark, scratch):
+    with gzip.open(f"{scratch}/t.csv.gz", "wt") as file:
+        file.write('id,note\n1,"a"\n2,NA\n')
+    typed = lcsv.read_export_typed(spark, f"{scratch}/t.csv.gz")
+    assert rows(typed) == [(1, "a"), (2, None)]
+    assert all(name.endswith(".parquet") for name in typed.inputFiles())  # types were chosen from the same copy
+
+
 def test_a_declared_schema_reads_windows_line_ends(spark, scratch):
     path = f"{scratch}/windows.csv"
     with open(path, "w", newline="") as file:
