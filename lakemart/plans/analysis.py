@@ -78,19 +78,19 @@ def products_bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that share an order: in how many orders, and how much more often than by chance.
 
     The pairs of an order come from a join on the order, which never gathers
-    an order's products in one value. ``product_a`` comes first by code point.
+    an order's products in one value. Each product brings along in how many orders
+    it is, as there are fewer of them than pairs. ``product_a`` comes first by code point.
     """
     baskets = items.select("order_id", "product_id").distinct()
     everything = baskets.select(F.count_distinct("order_id").cast("double")).scalar()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("sold"))
-    first = baskets.withColumnRenamed("product_id", "product_a")
-    second = baskets.withColumnRenamed("product_id", "product_b")
-    pairs = (first.join(second, "order_id").where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
-    return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("sold").alias("sold_a")), "product_a")
-            .join(sold.select(F.col("product_id").alias("product_b"), F.col("sold").alias("sold_b")), "product_b")
-            .select("product_a", "product_b", "orders",
-                    (F.col("orders") * everything / (F.col("sold_a") * F.col("sold_b"))).alias("lift")))
+    lines = baskets.join(sold, "product_id")
+    first = lines.select("order_id", F.col("product_id").alias("product_a"), F.col("sold").alias("sold_a"))
+    second = lines.select("order_id", F.col("product_id").alias("product_b"), F.col("sold").alias("sold_b"))
+    pairs = (first.join(second, "order_id").where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).alias("orders"), F.max("sold_a").alias("sold_a"), F.max("sold_b").alias("sold_b")))
+    return pairs.select("product_a", "product_b", "orders",
+                        (F.col("orders") * everything / (F.col("sold_a") * F.col("sold_b"))).alias("lift"))
 
 
 def review_complaint_words(reviews: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def product_recommendations(bought: DataFrame, items: DataFrame, pairs: DataFram
     offered one of the first ``suggestions + m`` partners of each: of those ahead
     of any later one, m at most are bought already, and the others win. So a
     person meets a short list per product, however many partners a hot product
-    has. The lists are cut into bands of doubling length, which the join is on.
+    has. The lists are cut into bands of doubling length, which the join is on; what
+    the last band holds beyond that length is left out. All offers to a person, and
+    what they bought, meet in one place, so that offers travel only once.
     """
     sold = items.select("order_id", "product_id").distinct().groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sold"))
@@ -44,15 +46,19 @@ def product_recommendations(bought: DataFrame, items: DataFrame, pairs: DataFram
         F.struct(F.col("product_b").alias("because_of"), F.col("product_a").alias("product_id"), "orders"))).alias("p"))
         .select("p.*").join(sold, "product_id"))
     by_strength = Window.partitionBy("because_of").orderBy(F.desc("orders"), F.desc("sold"), "product_id")
-    partners = partners.withColumn("band", _band(F.row_number().over(by_strength)))
+    partners = partners.withColumn("position", F.row_number().over(by_strength)).withColumn("band", _band(F.col("position")))
     sizes = bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("m"))
     reached = F.sequence(F.lit(0), _band(F.col("m") + suggestions))
     wanted = bought.join(sizes, "customer_unique_id").select(
-        "customer_unique_id", F.col("product_id").alias("because_of"), F.explode(reached).alias("band"))
+        "customer_unique_id", F.col("product_id").alias("because_of"), "m", F.explode(reached).alias("band"))
     best = F.min(F.struct((-F.col("orders")).alias("weakness"), "because_of"))
-    offers = (wanted.join(partners, ["because_of", "band"]).groupBy("customer_unique_id", "product_id")
-              .agg(best.alias("best"), F.first("sold").alias("sold"))
-              .join(bought, ["customer_unique_id", "product_id"], "left_anti")
+    offered = wanted.join(partners, ["because_of", "band"]).where(F.col("position") <= F.col("m") + suggestions)
+    owned = bought.select("customer_unique_id", "product_id", *(
+        F.lit(None).cast(offered.schema[name].dataType).alias(name) for name in ("orders", "because_of", "sold")))
+    offers = (offered.select(*owned.columns).unionByName(owned).repartition("customer_unique_id")
+              .groupBy("customer_unique_id", "product_id")
+              .agg(best.alias("best"), F.max("sold").alias("sold"), F.count_if(F.col("orders").isNull()).alias("owned"))
+              .where("owned = 0")
               .select("customer_unique_id", "product_id", "sold", (-F.col("best.weakness")).alias("strength"),
                       "best.because_of"))
     order = [F.desc("strength"), F.desc("sold"), F.col("product_id")]

@@ -75,3 +75,9 @@ def test_mart_shares_the_order_shuffle_between_metrics_and_categories(spark):
     df.collect()
     final = plan(df).split("Initial Plan")[0]
     assert final.count("ReusedExchange") >= 2
+
+
+def test_offers_to_a_person_travel_once(spark):
+    text = plan(jobs.product_recommendations(spark, data_dir()))
+    by_person = [line for line in text.splitlines() if "hashpartitioning(customer_unique_id" in line]
+    assert by_person and not any("product_id" in line for line in by_person)
