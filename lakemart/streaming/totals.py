@@ -48,7 +48,8 @@ def refresh_accounts(store: TableStore, order_keys: DataFrame) -> None:
     orders = store.read("dw_silver", ORDERS_TABLE)
     payments = store.read("dw_silver", PAYMENTS_TABLE)
     accounts = orders.join(order_keys, "order_id", "left_semi").select("customer_id").distinct()
-    account_orders = orders.join(accounts, "customer_id", "left_semi")
+    account_orders = stored_copy(orders.select("order_id", "customer_id").join(accounts, "customer_id", "left_semi"),
+                                 "account-orders")
     account_payments = payments.join(account_orders.select("order_id").distinct(), "order_id", "left_semi")
     fresh = stored_copy(customer_totals(account_orders, account_payments), "account-totals")
     if store.exists("dw_gold", TOTALS_TABLE):
@@ -67,7 +68,8 @@ def start_customer_totals(spark: SparkSession, orders_dir: str, payments_dir: st
     def sink(table: str):
         def write(batch: DataFrame, epoch_id: int) -> None:
             with lock:
-                refresh_accounts(store, store_new_rows(store, table, batch))
+                # The batch is read several times; stored, it is cleaned only once.
+                refresh_accounts(store, store_new_rows(store, table, stored_copy(batch, "stream-batch")))
         return write
 
     orders = clean_order_rows(read_parquet_stream(spark, orders_dir, RAW_ORDERS_SCHEMA))

@@ -113,6 +113,16 @@ def test_totals_follow_orders_and_payments_in_any_order(spark, scratch):
     assert rows(totals.current_totals(store)) == rows(expected)
 
 
+def test_totals_read_each_batch_cleaned_and_stored(spark, scratch, monkeypatch):
+    orders_in, payments_in, read, store_new_rows = f"{scratch}/orders", f"{scratch}/payments", [], totals.store_new_rows
+    monkeypatch.setattr(totals, "store_new_rows", lambda store, table, batch: (
+        read.extend(batch.inputFiles()), store_new_rows(store, table, batch))[1])
+    os.makedirs(payments_in)
+    drop_file(orders_in, "orders-0.parquet", BATCHES[0], ORDER_SCHEMA)
+    run(totals.start_customer_totals(spark, orders_in, payments_in, TableStore(spark, f"{scratch}/wh"), f"{scratch}/cp"))
+    assert read and all("/lakemart/stream-batch-" in name for name in read)
+
+
 def test_a_file_dated_months_before_the_others_is_still_read(spark, scratch):
     for number, age_days in ((1, 0), (2, 200)):
         folder = f"{scratch}/batch-{number}"
