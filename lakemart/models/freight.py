@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import pad_zip_prefix
+from lakemart.models.training import in_even_parts
 from lakemart.operators.geo import locate_by_zip
 from lakemart.plans.analysis import great_circle_km
 from lakemart.session import stored_copy
@@ -73,5 +74,5 @@ def freight_quotes(features: DataFrame, holdout: Column) -> DataFrame:
     training = rows.where("not held_out")
     if training.isEmpty():
         raise ValueError("no items with a freight value to learn from")
-    quoted = freight_pipeline().fit(training).transform(rows.where("held_out"))
+    quoted = freight_pipeline().fit(in_even_parts(training, "order_id", "order_item_id")).transform(rows.where("held_out"))
     return quoted.select("order_id", "order_item_id", F.greatest("prediction", F.lit(0.0)).alias("freight_quote"))

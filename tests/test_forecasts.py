@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart import jobs
 from lakemart.models import demand
+from lakemart.models.training import in_even_parts
 from lakemart.plans.silver import SilverTables
 from lakemart.sources.raw import RawTables
 from tests.conftest import data_dir
@@ -45,3 +46,10 @@ def test_forecast_beats_repeating_the_last_week(spark):
     error = sum(abs(r[2] - sold.get((r[0], r[1]), 0)) for r in forecast)
     repeated = sum(abs(sold.get((r[0], date(2023, 7, 24)), 0) - sold.get((r[0], r[1]), 0)) for r in forecast)
     assert error <= 0.9 * repeated
+
+
+def test_many_examples_are_dealt_into_parts_of_bounded_size(spark):
+    examples = spark.range(10_000).coalesce(1)
+    parts = in_even_parts(examples, "id", rows_per_part=1_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in parts) == 10_000 and max(row["count"] for row in parts) < 1_500
+    assert in_even_parts(examples, "id") is examples
