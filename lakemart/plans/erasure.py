@@ -48,7 +48,7 @@ def _doomed(store: TableStore, persons: DataFrame) -> dict[str, DataFrame]:
 def _erase_rows(store: TableStore, doomed: dict[str, DataFrame], layer: str, name: str) -> None:
     before, parts, table = store.version_of(layer, name), store.part_names(layer, name), store.read(layer, name)
     by = next((column for column in doomed if column in table.columns), None)
-    if by and not table.join(doomed[by], by, "left_semi").isEmpty():
+    if by and not doomed[by].isEmpty() and (by != PERSON or not table.join(doomed[by], by, "left_semi").isEmpty()):
         left = table.join(doomed[by], by, "left_anti").select(*table.columns, F.lit("all").alias(PART))
         store.change_parts(layer, name, left, set(parts), before)
 

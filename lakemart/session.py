@@ -76,5 +76,5 @@ def stored_copy(df, purpose: str):
     """
     spark = df.sparkSession
     path = new_run_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.parquet(path)

@@ -31,3 +31,9 @@ def test_failed_write_keeps_previous_table(spark, scratch):
 def test_missing_table_raises(spark, scratch):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, scratch).read("dw_bronze", "nothing")
+
+def test_stored_rows_are_packed_with_zstd(spark, scratch):
+    store = TableStore(spark, scratch)
+    whole = store.replace("dw_silver", "t", spark.range(5))
+    more = store.append("dw_silver", "t", spark.range(5, 9))
+    assert all(name.endswith(".zstd.parquet") for name in [*whole.inputFiles(), *more.inputFiles()])
