@@ -59,10 +59,30 @@ def _unpack(content: bytes) -> list[np.ndarray]:
     return out
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of the keys in ascending order; equal keys stay as they come."""
+    bits = len(keys).bit_length()
+    if keys.dtype == np.uint64 or int(keys.max(initial=0)) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    # Numbers that hold key and place sort several times as fast as places do.
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, ascending, and each key's place among them."""
-    known = distinct(keys)
-    return known, np.searchsorted(known, keys)
+    if keys.dtype == np.uint64:  # hashes, most of which occur often
+        coded = pa.array(keys).dictionary_encode()
+        known, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(known)
+        ranks = np.empty(len(known), np.int64)
+        ranks[order] = np.arange(len(known))
+        return known[order], ranks[places]
+    order = _order(keys)
+    ordered = keys[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])[:len(keys)]
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(first) - 1
+    return ordered[first], places
 
 
 @dataclass
@@ -238,7 +258,9 @@ class _Grams:
         self.contexts = np.concatenate((contexts, extra))
         table, number = (spots[self.contexts] + part) % tables, numbers[self.contexts]
         follower = np.concatenate((follower_numbers[followers] + 1, none))
-        self.order = np.lexsort((follower, number, table))
+        self.order = _order(follower)
+        for key in (number, table):
+            self.order = self.order[_order(key[self.order])]
         self.tables = table[self.order]
         # Sorted only when they are sent, to save memory where answers are read.
         self.columns = lambda: [column[self.order] for column in (

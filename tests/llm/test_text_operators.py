@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,15 @@ def test_perfect_hash_gives_every_key_its_own_slot():
     assert sorted(line_dedup.PerfectHash(keys).slots(keys)) == list(range(5_000))
 
 
+@pytest.mark.parametrize("keys", [[7, 0, 7, 3], [], [2**62, 5, 2**62, 2**62 - 1], [2**40 + 1, 2**40, 2**40 + 1]])
+@pytest.mark.parametrize("kind", [np.int64, np.uint64])
+def test_keys_are_numbered_in_ascending_order(keys, kind):
+    known, places = katz._numbered(np.array(keys, kind))
+    assert known.tolist() == sorted(set(keys))
+    assert known[places].tolist() == keys
+    assert katz._order(np.array(keys, kind)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_katz_scores_match_the_textbook_formula(corpus, monkeypatch):
     monkeypatch.setattr(katz, "BLOCK", 900)
     monkeypatch.setattr(katz, "ENTRIES_PER_TABLE", 700)
