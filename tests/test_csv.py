@@ -222,6 +222,21 @@ def test_records_that_run_over_blocks_are_read_whole_by_many_tasks(spark, scratc
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_many_tasks_share_a_packed_export_and_its_stored_table(spark, scratch):
+    ids = os.urandom(100 * 120_000).hex()  # made up; 24 MB that hardly compress
+    for name, opener in (("t.csv.gz", gzip.open), ("t.csv", open)):
+        write(f"{scratch}/{name}", "id\n" + "\n".join(ids[i:i + 200] for i in range(0, len(ids), 200)) + "\n", opener)
+    with zipfile.ZipFile(f"{scratch}/u.zip", "w") as archive:
+        archive.write(f"{scratch}/t.csv", "u.csv")
+    store = TableStore(spark, f"{scratch}/warehouse")
+    for name in ("t.csv.gz", "u.zip"):
+        typed = lcsv.read_export_typed(spark, f"{scratch}/{name}")
+        stored = store.replace("dw_bronze", "t", typed.coalesce(1))
+        for table in (typed, stored):
+            sizes = table.groupBy(F.spark_partition_id()).count().collect()
+            assert len(sizes) > 1 and sum(row["count"] for row in sizes) == 120_000
+
+
 def test_a_packed_export_is_parsed_once(spark, scratch):
     with gzip.open(f"{scratch}/t.csv.gz", "wt") as file:
         file.write('id,note\n1,"a"\n2,NA\n')
