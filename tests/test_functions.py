@@ -73,6 +73,8 @@ def test_pad_zip_prefix(spark):
 
 
 TIMESTAMP_CASES = [
+    ("2018-01-02\u0085", dt.datetime(2018, 1, 2)), ("2018-01-02 03:04:05\n", dt.datetime(2018, 1, 2, 3, 4, 5)),
+    ("\u20282018-01-02\u2028", dt.datetime(2018, 1, 2)), ("2018-01-02\n\nx", None),
     ("2018-01-02 03:04:05", dt.datetime(2018, 1, 2, 3, 4, 5)),
     ("2018-01-02", dt.datetime(2018, 1, 2)),
     ("  2018-01-02T03:04:05.5 ", dt.datetime(2018, 1, 2, 3, 4, 5, 500000)),
