@@ -13,10 +13,12 @@ the tables a full rebuild over all rows seen so far would give:
   customer rows, its orders, the items and payments of those orders and the
   products of those items. The accounts a batch can change are found from
   the batch's keys; their mart rows are recomputed from the new silver
-  tables (restricted to those accounts by semi joins, so the large tables are
-  only scanned, and the small key sets can be broadcast by adaptive
-  execution) and swapped in for their old rows. The mart is then replaced
-  as one new version.
+  tables and swapped in for their old rows. The mart is then replaced as one
+  new version.
+
+Stored rows that the batch does not concern are told by marks of its keys (see
+``operators.selecting``): the large tables are only scanned, and what is shuffled
+grows with the batch and the accounts it touches.
 
 Both steps go through the versioned table store, so between and during
 batches readers see the previous or the new tables whole. The mart records
@@ -36,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import calendar_days_between
+from lakemart.operators.selecting import split_by_keys
 from lakemart.plans.mart import MART_COLUMNS, as_of_column, customer_sales_mart
 from lakemart.plans.refresh import MART_SOURCE_TABLES, MART_TABLE, mart_sources
 from lakemart.plans.silver import recipe_for
@@ -48,11 +51,11 @@ KEYS = {"shoppers": "customer_id", "shop_orders": "order_id", "order_lines": "or
 
 def new_silver_rows(stored: DataFrame, raw_batch: DataFrame, table_name: str) -> DataFrame:
     """Cleaned batch rows that the stored silver table does not hold yet."""
-    cleaned = recipe_for(table_name)(raw_batch).select(*stored.columns)
+    recipe = recipe_for(table_name)
+    cleaned = recipe(raw_batch).select(*stored.columns)
     # Only stored rows with a key of the batch can equal one of its rows.
-    key = KEYS[table_name]
-    keys = cleaned.select(F.col(key).alias("batch_key")).distinct()
-    return cleaned.subtract(stored.join(keys, F.col(key).eqNullSafe(F.col("batch_key")), "left_semi"))
+    alike, _ = split_by_keys(stored, recipe(raw_batch, drop_repeats=False), KEYS[table_name])
+    return cleaned.subtract(alike)
 
 
 def affected_accounts(silver: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,13 +69,15 @@ def affected_accounts(silver: Mapping[str, DataFrame], batch: Mapping[str, DataF
                       if t in batch]
     if "catalog_products" in batch:
         products = batch["catalog_products"].select("product_id")
-        touched_orders.append(silver["order_lines"].join(products, "product_id", "left_semi").select("order_id"))
+        items, _ = split_by_keys(silver["order_lines"].select("order_id", "product_id"), products, "product_id")
+        touched_orders.append(items.join(products, "product_id", "left_semi").select("order_id"))
     parts = []
     if touched_orders:
         keys = touched_orders[0]
         for more in touched_orders[1:]:
             keys = keys.unionByName(more)
-        parts.append(orders.join(keys.distinct(), "order_id", "left_semi").select("customer_id"))
+        touched, _ = split_by_keys(orders, keys, "order_id")
+        parts.append(touched.join(keys.distinct(), "order_id", "left_semi").select("customer_id"))
     if "shoppers" in batch:
         parts.append(batch["shoppers"].select("customer_id"))
     if not parts:
@@ -83,13 +88,16 @@ def affected_accounts(silver: Mapping[str, DataFrame], batch: Mapping[str, DataF
     return out.where(F.col("customer_id").isNotNull()).distinct()
 
 
-def mart_for_accounts(silver: Mapping[str, DataFrame], accounts: DataFrame, as_of=None) -> DataFrame:
-    """The mart rows of the given accounts, computed from silver tables."""
-    orders = silver["shop_orders"].join(accounts, "customer_id", "left_semi")
-    order_ids = orders.select("order_id").distinct()
-    items = silver["order_lines"].join(order_ids, "order_id", "left_semi")
-    payments = silver["order_payments"].join(order_ids, "order_id", "left_semi")
-    customers = silver["shoppers"].join(accounts, "customer_id", "left_semi")
+def mart_for_accounts(silver: Mapping[str, DataFrame], accounts: DataFrame, orders: DataFrame, as_of=None) -> DataFrame:
+    """The mart rows of the given accounts, computed from silver tables.
+
+    ``orders`` holds all silver orders of these accounts; a few others do no harm.
+    """
+    # The mart starts from the customer rows, so only these must be the accounts' own and no others.
+    customers, _ = split_by_keys(silver["shoppers"], accounts, "customer_id")
+    customers = customers.join(accounts, "customer_id", "left_semi")
+    items, _ = split_by_keys(silver["order_lines"], orders, "order_id")
+    payments, _ = split_by_keys(silver["order_payments"], orders, "order_id")
     return customer_sales_mart(customers, orders, items, silver["catalog_products"], payments, as_of)
 
 
@@ -122,11 +130,16 @@ def apply_batch(store: TableStore, batch: Mapping[str, DataFrame], as_of=None) -
         return store.read("dw_gold", MART_TABLE)
     versions = dict(line.split("=", 1) for line in known)
     accounts = affected_accounts(silver, {name: store.read_since("dw_silver", name, versions.get(name))
-                                          for name in MART_SOURCES})
-    old_mart = store.read("dw_gold", MART_TABLE)
-    recency = calendar_days_between(F.col("data_ultima_compra"), as_of_column(as_of))
-    kept = (old_mart.join(accounts, "customer_id", "left_anti")
-            .withColumn("dias_desde_ultima_compra", recency).select(*MART_COLUMNS))
-    recomputed = mart_for_accounts(silver, accounts, as_of).select(*MART_COLUMNS)
-    return store.replace("dw_gold", MART_TABLE, kept.unionByName(recomputed), built_from=sources)
+                                          for name in MART_SOURCES}).persist()
+    orders = split_by_keys(silver["shop_orders"], accounts, "customer_id")[0].persist()
+    try:
+        perhaps, untouched = split_by_keys(store.read("dw_gold", MART_TABLE), accounts, "customer_id")
+        recency = calendar_days_between(F.col("data_ultima_compra"), as_of_column(as_of))
+        kept = (untouched.unionByName(perhaps.join(accounts, "customer_id", "left_anti"))
+                .withColumn("dias_desde_ultima_compra", recency).select(*MART_COLUMNS))
+        recomputed = mart_for_accounts(silver, accounts, orders, as_of).select(*MART_COLUMNS)
+        return store.replace("dw_gold", MART_TABLE, kept.unionByName(recomputed), built_from=sources)
+    finally:
+        orders.unpersist()
+        accounts.unpersist()
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.operators import selecting
 from lakemart.plans import incremental, mart, refresh, silver, upsert
 from lakemart.sources import buckets
 from lakemart.sources.store import TableChanged, TableStore
@@ -203,6 +204,50 @@ def test_later_reference_date_moves_every_account(spark, scratch, split_batches)
     assert same_rows == rows(refresh.gold_refresh(store, "2030-01-02"))
 
 
+def shuffled_rows(df):
+    """Rows that the plan of ``df`` has sent through shuffles."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_a_small_batch_shuffles_few_stored_rows(spark, scratch):
+    # Made-up payments; the batch holds ten stored rows and ten new ones.
+    payments = spark.range(20_010).selectExpr("md5(cast(id as string)) as order_id", "1L as payment_sequential",
+                                              "'boleto' as payment_type", "1L as payment_installments",
+                                              "cast(id as double) as payment_value")
+    store = TableStore(spark, scratch)
+    stored = store.replace("dw_silver", "order_payments", payments.where("payment_value < 20000"))
+    batch = payments.where("payment_value >= 19990")
+    orders = payments.selectExpr("order_id", "order_id as customer_id")
+    accounts = batch.selectExpr("order_id as customer_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batch were too large to be broadcast
+    try:
+        new = incremental.new_silver_rows(stored, batch, "order_payments")
+        assert shuffled_rows(new) < 1_000
+        assert sorted(r.payment_value for r in new.collect()) == list(range(20_000, 20_010))
+        touched = incremental.affected_accounts({"shop_orders": orders}, {"order_payments": batch})
+        assert shuffled_rows(touched) < 1_000
+        assert rows(touched) == rows(accounts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_no_row_with_one_of_the_keys_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(selecting, "SLOTS", 128)  # so few that many keys share one
+    table = spark.range(1_000).selectExpr("nullif(cast(id % 500 as string), '7') as k", "id")
+    keys = spark.createDataFrame([("3",), ("3",), (None,), ("absent",)], "k string")
+    perhaps, never = (part.collect() for part in selecting.split_by_keys(table, keys, "k"))
+    assert sorted(r.id for r in perhaps + never) == list(range(1_000))
+    assert {3, 503, 7, 507} < {r.id for r in perhaps} and len(perhaps) < 100
+
+
 def test_batch_of_unknown_table_is_rejected(spark, scratch, split_batches):
     first, _ = split_batches
     with pytest.raises(ValueError):
